@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.money import MONEY
 from tillroll.functions.text import clean_upper
+from tillroll.session import ship_package
 
 MIN_CUSTOMERS = 5
 TOP_K = 5
@@ -105,6 +106,7 @@ def _gram_partials(batches):
 
 def product_pairs(inter: DataFrame, interactions_per_task: int = INTERACTIONS_PER_TASK) -> DataFrame:
     """(p1 < p2, dot, shared) summed over all customers."""
+    ship_package(inter.sparkSession)
     n_rows = inter.count()
     parts = max(1, min(inter.sparkSession.sparkContext.defaultParallelism * 4,
                        -(-n_rows // interactions_per_task)))
@@ -213,6 +215,7 @@ def approx_product_neighbors(ledger: DataFrame, top_k: int = TOP_K, min_customer
     bucket.  Similarity is estimated as cos(pi * hamming / 64).
     """
     inter = interactions(ledger, min_customers)
+    ship_package(inter.sparkSession)
     schema = "product string, " + ", ".join(f"v{i} double" for i in range(SIGNATURE_BITS))
     partial = inter.mapInPandas(_signature_partials, schema)
     sig = partial.groupBy("product").agg(*[F.sum(f"v{i}").alias(f"v{i}") for i in range(SIGNATURE_BITS)])
@@ -221,7 +224,7 @@ def approx_product_neighbors(ledger: DataFrame, top_k: int = TOP_K, min_customer
                      F.when(F.col(f"v{SIGNATURE_BITS - 1}") > 0, 1).otherwise(0).alias("top_bit"))
     width = SIGNATURE_BITS // bands
     banded = sig.select("product", "sig", "top_bit", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"))
-    banded = banded.withColumn("bucket", F.shiftright(F.col("sig"), F.col("band") * width).bitwiseAND((1 << width) - 1))
+    banded = banded.withColumn("bucket", F.expr(f"shiftright(sig, band * {width}) & {(1 << width) - 1}"))
     order = Window.partitionBy("band", "bucket").orderBy("sig", "product")
     links = []
     for step in range(1, candidates + 1):

@@ -60,7 +60,7 @@ LEDGER_COLUMNS = [
     "zero_quantity", "negative_price", "zero_price", "completed", "ready", "rfm_eligible",
     "rec_eligible", "issue_count", "status",
     "observed_value", "gross", "return_value", "net",
-    "invoice_ts", "year_month", "weekday", "hour", "purchase_date", "price_band",
+    "invoice_ts", "year_month", "weekday", "hour", "purchase_date", "price_band", "source_row_preserved",
 ]
 
 
@@ -173,6 +173,7 @@ def enrich(raw: DataFrame, order_cols: list[str] | None = None,
     out = with_flags(out)
     out = with_measures(out)
     out = with_calendar(out)
+    out = out.withColumn("source_row_preserved", F.lit(True))
     extra = [c for c in out.columns if c not in LEDGER_COLUMNS]
     return out.select(*LEDGER_COLUMNS, *extra)
 

@@ -97,3 +97,22 @@ def global_rank(df: DataFrame, order_cols: list[Column], value_col: str | None =
     if value_col:
         out = out.withColumn(running_col, F.col("_local_sum") + F.col("_sum_before"))
     return out.drop("_part", "_local_rank", "_rows_before", "_local_sum", "_sum_before")
+
+
+def first_n_per_group(df: DataFrame, group_cols: list[str], order_col: str, n: int,
+                      bucket_rows: int = 1 << 16) -> DataFrame:
+    """Rows with the ``n`` smallest ``order_col`` (a unique long) per group.
+
+    A group may hold most of the table, so no window sees a whole group:
+    rows are counted per (group, order bucket); buckets fully inside the first
+    ``n`` are kept whole, and only the one boundary bucket per group is ranked.
+    """
+    bucketed = df.withColumn("_nb", F.floor(F.col(order_col) / F.lit(bucket_rows)))
+    counts = bucketed.groupBy(*group_cols, "_nb").agg(F.count(F.lit(1)).alias("_bn"))
+    running = Window.partitionBy(*group_cols).orderBy("_nb").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_bn").over(running), F.lit(0)))
+    counts = counts.where(F.col("_before") < n).select(*group_cols, "_nb", "_before")
+    kept = bucketed.join(counts, [*group_cols, "_nb"])
+    local = Window.partitionBy(*group_cols, "_nb").orderBy(order_col)
+    kept = kept.withColumn("_r", F.row_number().over(local))
+    return kept.where(F.col("_r") + F.col("_before") <= n).drop("_nb", "_before", "_r")

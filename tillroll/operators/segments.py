@@ -258,7 +258,10 @@ def euclidean_silhouette(assigned: DataFrame, k: int, step: float = GRID_STEP) -
     import numpy as np
     import pandas as pd
 
+    from tillroll.session import ship_package
+
     spark = assigned.sparkSession
+    ship_package(spark)
     while True:
         cells = (assigned.groupBy("cluster", *[F.floor(F.col(f"f{i}") / step).alias(f"g{i}") for i in range(3)])
                  .agg(F.count(F.lit(1)).alias("n"), *[F.avg(f"f{i}").alias(f"f{i}") for i in range(3)]))

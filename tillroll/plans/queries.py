@@ -10,9 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import affinity, ledger as ledger_ops, reports
+from tillroll.operators import affinity, ledger as ledger_ops, reports, views
 from tillroll.operators.segments import score_requests as score_probe_rows
 from tillroll.plans.context import context
+from tillroll.plans.build import (
+    build_ledger, build_rfm_table, build_summary, business_findings, dataset_profile, fit_customer_segments,
+    output_contract_checks, product_catalog, product_neighbors, publish_summary_tables, quality_report,
+    readonly_query, segment_k_sweep,
+)
 
 TEXT_KEY_COLUMNS = ["line_no", "description_clean", "country_clean", "customer_key", "is_merchandise"]
 DUPLICATE_COLUMNS = ["line_no", "group_size", "is_duplicate", "duplicate_rank", "is_canonical"]
@@ -55,23 +60,11 @@ def sql_transactions_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ customers and products
 
-def build_rfm_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return context(spark, data_dir).rfm()
-
-
 def score_segment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
     return score_probe_rows(ctx.table("score_requests"), ctx.model())
 
 
-def product_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return context(spark, data_dir).neighbors()
-
-
-def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return affinity.product_catalog(context(spark, data_dir).enriched())
-
-
 def anchor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
     return affinity.anchor_recommendations(ctx.table("anchor_requests"), ctx.neighbors())
@@ -138,3 +131,59 @@ at_risk_opportunity = _on_segments(reports.at_risk_opportunity)
 
 def cadence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cadence_bands(context(spark, data_dir).rfm())
+
+
+# ------------------------------------------------------------------ dashboard views
+
+
+
+
+def _views(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = context(spark, data_dir)
+    filters = ctx.table("view_filters")
+    views.log_rejected(filters)
+    return filters
+
+
+def view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.view_kpis(_views(spark, data_dir), context(spark, data_dir).ledger())
+
+
+def view_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.view_monthly_trend(_views(spark, data_dir), context(spark, data_dir).ledger())
+
+
+def market_segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.market_segment_share(_views(spark, data_dir), context(spark, data_dir).rfm_segments())
+
+
+def filtered_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.filtered_export(_views(spark, data_dir), context(spark, data_dir).ledger())
+
+
+def market_map_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = context(spark, data_dir)
+    return views.market_map_revenue(ctx.enriched(), ctx.table("market_codes"))
+
+
+weekday_profile = _on_ledger(views.weekday_profile)
+weekday_hour_heatmap = _on_ledger(views.weekday_hour_heatmap)
+ready_top_products = _on_ledger(views.ready_top_products)
+product_quadrants = _on_ledger(views.product_quadrants)
+basket_distribution = _on_ledger(views.basket_distribution)
+basket_value_histogram = _on_ledger(views.basket_value_histogram)
+customer_pareto = _on_ledger(views.customer_pareto)
+price_band_orders = _on_ledger(views.price_band_orders)
+zero_price_products = _on_ledger(views.zero_price_products)
+segment_radar = _on_segments(views.segment_radar)
+top_at_risk_customers = _on_segments(views.top_at_risk_customers)
+cadence_histogram = _on_segments(views.cadence_histogram)
+rfm_sample = _on_segments(views.rfm_sample)
+
+
+def filter_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.filter_facets(context(spark, data_dir).ledger())
+
+
+def ledger_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.ledger_preview(context(spark, data_dir).ledger())
