@@ -39,24 +39,24 @@ def rank_within_groups(df: DataFrame, key_cols: list[str], order_cols: list[str]
 
     singles = sized.where(F.col(size_col) == 1).withColumn(rank_col, F.lit(1))
 
-    bucket_names = [f"_bucket{i}" for i in range(len(bucket_cols))]
+    bucket_names = [f"__bucket{i}" for i in range(len(bucket_cols))]
     multi = sized.where(F.col(size_col) > 1)
     for name, expr in zip(bucket_names, bucket_cols):
         multi = multi.withColumn(name, expr)
     piece = Window.partitionBy(*key_cols, *bucket_names)
     multi = (multi
-             .withColumn("_local_rank", F.row_number().over(piece.orderBy(*order_cols)))
-             .withColumn("_piece_rows", F.count(F.lit(1)).over(piece)))
-    pieces = multi.where(F.col("_local_rank") == 1).select(*key_cols, *bucket_names, "_piece_rows")
+             .withColumn("__piece_rank", F.row_number().over(piece.orderBy(*order_cols)))
+             .withColumn("__piece_rows", F.count(F.lit(1)).over(piece)))
+    pieces = multi.where(F.col("__piece_rank") == 1).select(*key_cols, *bucket_names, "__piece_rows")
     earlier = (Window.partitionBy(*key_cols).orderBy(*bucket_names)
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = pieces.withColumn("_offset", F.coalesce(F.sum("_piece_rows").over(earlier), F.lit(0)))
-    offsets = offsets.drop("_piece_rows")
+    offsets = pieces.withColumn("__offset", F.coalesce(F.sum("__piece_rows").over(earlier), F.lit(0)))
+    offsets = offsets.drop("__piece_rows")
     ml, mr = multi.alias("_m"), offsets.alias("_o")
     ranked = (ml.join(mr, _null_safe_on(ml, mr, key_cols + bucket_names), "inner")
-              .select("_m.*", F.col("_o._offset"))
-              .withColumn(rank_col, (F.col("_local_rank") + F.col("_offset")).cast("int"))
-              .drop("_local_rank", "_piece_rows", "_offset", *bucket_names))
+              .select("_m.*", F.col("_o.__offset"))
+              .withColumn(rank_col, (F.col("__piece_rank") + F.col("__offset")).cast("int"))
+              .drop("__piece_rank", "__piece_rows", "__offset", *bucket_names))
     return singles.unionByName(ranked)
 
 

@@ -1,18 +1,18 @@
--- Enriched ledger over invoice_lines, written for DuckDB as an independent
--- statement of the ledger rules.  {ws} is replaced by the Unicode white-space
--- character set expression.
+-- Enriched ledger, written for DuckDB as an independent statement of the ledger
+-- rules.  {source} is the raw row relation, {order} the export order used to rank
+-- copies and {ws} the Unicode white-space character set.
 WITH typed AS (
     SELECT *,
         CASE WHEN regexp_full_match(invoice_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
              THEN try_strptime(invoice_date, '%m/%d/%Y %H:%M') END AS invoice_ts,
         CAST(unit_price AS DECIMAL(38,4)) AS price4
-    FROM invoice_lines
+    FROM {source}
 ), marked AS (
     SELECT *,
         count(*) OVER (PARTITION BY invoice_no, stock_code, description, quantity, invoice_date,
                                     unit_price, customer_id, country) AS group_size,
         CAST(row_number() OVER (PARTITION BY invoice_no, stock_code, description, quantity, invoice_date,
-                                             unit_price, customer_id, country ORDER BY line_no) AS INTEGER) AS duplicate_rank
+                                             unit_price, customer_id, country ORDER BY {order}) AS INTEGER) AS duplicate_rank
     FROM typed
 ), keyed AS (
     SELECT *,
@@ -47,7 +47,7 @@ WITH typed AS (
     FROM flagged
 )
 SELECT
-    line_no, invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country,
+    {extra}line_no, invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country,
     description_clean, country_clean, customer_key, is_merchandise,
     CAST(group_size AS BIGINT) AS group_size, is_duplicate, duplicate_rank, is_canonical,
     missing_customer, missing_description, missing_date, cancelled, is_return, zero_quantity,

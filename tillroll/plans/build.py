@@ -70,10 +70,9 @@ def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
-    rep = quality.quality_report(ctx.enriched())
-    path = f"{ctx.run_dir()}/outputs/data_quality_csv"
-    write_csv(rep, path)
-    return rep
+    rep = write_parquet(quality.quality_report(ctx.enriched()), f"{ctx.run_dir()}/outputs/data_quality")
+    write_csv(rep, f"{ctx.run_dir()}/outputs/data_quality_csv")
+    return rep.drop("treatment")
 
 
 # ------------------------------------------------------------------ segmentation
@@ -174,7 +173,7 @@ def publish_tables(ctx: LedgerContext) -> dict[str, DataFrame]:
     tables = analysis_catalogue(ctx) + [
         ("rfm_customers", ctx.rfm()),
         ("product_neighbors", ctx.neighbors()),
-        ("data_quality", quality.quality_report(ctx.enriched())),
+        ("data_quality", quality.quality_report(ctx.enriched()).drop("treatment")),
     ]
     published = {}
     for name, df in tables:

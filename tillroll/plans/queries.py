@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import affinity, ledger as ledger_ops, reports, views
+from tillroll.operators import affinity, approx, ledger as ledger_ops, reports, views
 from tillroll.operators.segments import score_requests as score_probe_rows
 from tillroll.plans.context import context
 from tillroll.plans.build import (
@@ -18,6 +18,10 @@ from tillroll.plans.build import (
     output_contract_checks, product_catalog, product_neighbors, publish_summary_tables, quality_report,
     readonly_query, segment_k_sweep,
 )
+from tillroll.plans.streams import (
+    ingest_invoice_feed, merge_feed_into_customers, segment_migration, stream_batch_quality,
+    stream_hourly_revenue, stream_market_running_totals, stream_new_customers,
+)
 
 TEXT_KEY_COLUMNS = ["line_no", "description_clean", "country_clean", "customer_key", "is_merchandise"]
 DUPLICATE_COLUMNS = ["line_no", "group_size", "is_duplicate", "duplicate_rank", "is_canonical"]
@@ -187,3 +191,7 @@ def filter_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.ledger_preview(context(spark, data_dir).ledger())
+
+
+approx_market_customers = _on_ledger(approx.approx_market_customers)
+approx_basket_quantiles = _on_ledger(approx.approx_basket_quantiles)

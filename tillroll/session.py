@@ -46,7 +46,13 @@ def work_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
+        # single-machine session: a fresh private folder is shared by every task
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="tillroll-work-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
