@@ -28,14 +28,19 @@ def rank_within_groups(df: DataFrame, key_cols: list[str], order_cols: list[str]
     even a group holding a third of all rows is ranked in bounded pieces:
 
     1. group sizes by aggregation (map-side partial counts collapse hot groups);
-    2. rows of singleton groups get rank 1 with no further shuffle;
+    2. rows are matched only against the keys of groups with copies; rows of
+       singleton groups get rank 1 with no further shuffle;
     3. rows of larger groups are ranked inside (group, bucket), and each bucket
        adds the row count of the earlier buckets of its group.
     """
     sizes = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias(size_col))
-    left, right = df.alias("_rows"), sizes.alias("_sizes")
-    sized = left.join(right, _null_safe_on(left, right, key_cols), "inner").select(
-        "_rows.*", F.col(f"_sizes.{size_col}"))
+    # Only groups with copies need ranking; their keys are usually a small table,
+    # which AQE broadcasts from its measured size (a large one falls back to a
+    # sort-merge join), so the bulk of the rows is not shuffled again.
+    multi_keys = sizes.where(F.col(size_col) > 1)
+    left, right = df.alias("_rows"), multi_keys.alias("_sizes")
+    sized = left.join(right, _null_safe_on(left, right, key_cols), "left").select(
+        "_rows.*", F.coalesce(F.col(f"_sizes.{size_col}"), F.lit(1)).alias(size_col))
 
     singles = sized.where(F.col(size_col) == 1).withColumn(rank_col, F.lit(1))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import affinity, ledger as ledger_ops, rfm as rfm_ops
 from tillroll.operators.segments import SegmentModel, customer_segments
 from tillroll.session import work_dir
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_invoice_lines, read_table
 
 _CONTEXTS: dict[tuple[int, str, float], "LedgerContext"] = {}
 
@@ -75,7 +75,7 @@ class LedgerContext:
 
     def enriched(self) -> DataFrame:
         """Ledger without the segment tag."""
-        return self._stored("ledger_enriched", lambda: ledger_ops.enrich(self.table("invoice_lines")))
+        return self._stored("ledger_enriched", lambda: ledger_ops.enrich(read_invoice_lines(self.spark, self.data_dir)))
 
     def rfm(self) -> DataFrame:
         return self._stored("rfm_customers", lambda: rfm_ops.build_rfm(self.enriched()))
@@ -84,9 +84,12 @@ class LedgerContext:
         return customer_segments(self.rfm(), self.model())
 
     def ledger(self) -> DataFrame:
-        """Full ledger including customer_segment."""
-        return self._stored("ledger", lambda: ledger_ops.tag_segments(
-            self.enriched(), self.rfm_segments().select("customer_key", "segment")))
+        """Full ledger including customer_segment.
+
+        Not stored separately: it is the stored ledger joined with the (much
+        smaller, stored) customer table on customer_key.
+        """
+        return ledger_ops.tag_segments(self.enriched(), self.rfm_segments().select("customer_key", "segment"))
 
     def neighbors(self) -> DataFrame:
         return self._stored("product_neighbors", lambda: affinity.product_neighbors(self.enriched()))

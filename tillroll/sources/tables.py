@@ -106,12 +106,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return conform(df, schema, name) if schema is not None else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read in fewer splits than the cluster has cores over all cores.
+
+    A Parquet file is split by row groups, so a small export written as one row
+    group is read by one task.  Large inputs already arrive in many more splits
+    than cores and are returned unchanged (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_invoice_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "invoice_lines")
+    return spread(read_table(spark, base_dir, "invoice_lines"))
 
 
 def read_invoice_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "invoice_feed")
+    return spread(read_table(spark, base_dir, "invoice_feed"))
 
 
 # Text tokens the CSV export uses for a missing value.
