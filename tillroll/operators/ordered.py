@@ -117,7 +117,9 @@ def first_n_per_group(df: DataFrame, group_cols: list[str], order_col: str, n: i
     running = Window.partitionBy(*group_cols).orderBy("_nb").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_before", F.coalesce(F.sum("_bn").over(running), F.lit(0)))
     counts = counts.where(F.col("_before") < n).select(*group_cols, "_nb", "_before")
-    kept = bucketed.join(counts, [*group_cols, "_nb"])
+    left, right = bucketed.alias("_rows"), counts.alias("_counts")
+    kept = left.join(right, _null_safe_on(left, right, [*group_cols, "_nb"])).select(
+        "_rows.*", F.col("_counts._before"))
     local = Window.partitionBy(*group_cols, "_nb").orderBy(order_col)
     kept = kept.withColumn("_r", F.row_number().over(local))
     return kept.where(F.col("_r") + F.col("_before") <= n).drop("_nb", "_before", "_r")

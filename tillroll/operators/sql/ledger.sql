@@ -1,6 +1,6 @@
 -- Enriched ledger, written for DuckDB as an independent statement of the ledger
--- rules.  {source} is the raw row relation, {order} the export order used to rank
--- copies and {ws} the Unicode white-space character set.
+-- rules.  The loader fills in the raw row relation, the export order used to rank
+-- copies, extra pass-through columns and the Unicode white-space character set.
 WITH typed AS (
     SELECT *,
         CASE WHEN regexp_full_match(invoice_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
