@@ -64,6 +64,10 @@ LEDGER_COLUMNS = [
 ]
 
 
+# Column order of the published ledger: the segment tag comes before the preservation flag.
+FULL_LEDGER_COLUMNS = LEDGER_COLUMNS[:-1] + ["customer_segment", "source_row_preserved"]
+
+
 def _flag(expr: Column) -> Column:
     """A comparison on null is false, never null."""
     return F.coalesce(expr, F.lit(False))
@@ -185,8 +189,10 @@ def tag_segments(ledger: DataFrame, customer_segments: DataFrame) -> DataFrame:
     broadcast or sort-merge at run time from its real size.
     """
     seg = customer_segments.select("customer_key", F.col("segment").alias("customer_segment"))
-    return (ledger.join(seg, "customer_key", "left")
-            .withColumn("customer_segment", F.coalesce(F.col("customer_segment"), F.lit(GUEST_SEGMENT))))
+    out = (ledger.join(seg, "customer_key", "left")
+           .withColumn("customer_segment", F.coalesce(F.col("customer_segment"), F.lit(GUEST_SEGMENT))))
+    order = [c for c in FULL_LEDGER_COLUMNS if c in out.columns]
+    return out.select(*order, *[c for c in out.columns if c not in order])
 
 
 def sql_transactions(ledger: DataFrame) -> DataFrame:

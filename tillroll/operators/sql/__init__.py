@@ -4,8 +4,9 @@ Each ``NAME.sql`` file is a statement over the raw tables registered as views
 under their table names.  Statements refer to helper relations that
 ``statement(name)`` prepends as CTEs when used: ``ledger`` (enriched
 invoice_lines), ``rfm`` (customer table), ``scored`` (customer table with its
-frozen-model segment), ``tagged`` (ledger with customer_segment), ``combined``
-(ledger over invoice_lines followed by the feed) and ``combined_rfm``.  These
+frozen-model segment), ``tagged`` (ledger with customer_segment), ``neighbors`` (recommendation
+table), ``combined`` (ledger over invoice_lines followed by the feed) and
+``combined_rfm``.  These
 statements are test oracles, independent of the Spark code paths.
 """
 
@@ -33,7 +34,7 @@ COMBINED_SOURCE = """(
     FROM invoice_feed
 )"""
 
-HELPERS = ["ledger", "combined", "rfm", "combined_rfm", "scored", "tagged"]
+HELPERS = ["ledger", "combined", "rfm", "combined_rfm", "scored", "tagged", "neighbors"]
 
 
 def text(name: str) -> str:
@@ -68,7 +69,7 @@ def statement(name: str) -> str:
         if helper in needed:
             return
         deps = {"rfm": ["ledger"], "scored": ["rfm"], "tagged": ["ledger", "scored"],
-                "combined_rfm": ["combined"]}.get(helper, [])
+                "combined_rfm": ["combined"], "neighbors": ["ledger"]}.get(helper, [])
         for d in deps:
             need(d)
         needed.append(helper)
@@ -88,4 +89,4 @@ def statement(name: str) -> str:
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in {"ledger", "rfm", "scored", "tagged"})
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in set(HELPERS))

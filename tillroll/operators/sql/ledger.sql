@@ -78,5 +78,6 @@ SELECT
          WHEN unit_price <= 5 THEN 'Value (1-5]'
          WHEN unit_price <= 20 THEN 'Core (5-20]'
          WHEN unit_price <= 100 THEN 'Premium (20-100]'
-         ELSE 'Luxury (100+)' END AS price_band
+         ELSE 'Luxury (100+)' END AS price_band,
+    true AS source_row_preserved
 FROM eligible
