@@ -26,13 +26,13 @@ MIN_CUSTOMERS = 5
 TOP_K = 5
 # Similarities closer than this are ordered as equal (by recommended product name).
 SIMILARITY_DIGITS = 9
-# Customer rows per dense block in the Gram kernel, and products per tile.
+# Pair cells accumulated per bincount call in the Gram kernel, and products per tile.
 GRAM_CELLS_PER_BLOCK = 4_000_000
 GRAM_TILE = 4096
 INTERACTIONS_PER_TASK = 2_000_000
 
 PAIR_SCHEMA = T.StructType([
-    T.StructField("p1", T.StringType()), T.StructField("p2", T.StringType()),
+    T.StructField("p1", T.LongType()), T.StructField("p2", T.LongType()),
     T.StructField("dot", T.DoubleType()), T.StructField("shared", T.LongType()),
 ])
 
@@ -52,65 +52,89 @@ def supported_products(ledger: DataFrame, min_customers: int = MIN_CUSTOMERS) ->
 
 
 def interactions(ledger: DataFrame, min_customers: int = MIN_CUSTOMERS) -> DataFrame:
-    """(product, customer_key, w) with w = ln(1 + max(total quantity, 1))."""
+    """(product, pid, customer_key, w) with w = ln(1 + max(total quantity, 1)).
+
+    ``pid`` is a 64-bit hash of the product name, a compact pair key for the
+    shuffles; ``product_neighbors`` checks that no two names share one.
+    """
     lines = recommendation_lines(ledger)
     lines = lines.join(supported_products(ledger, min_customers), "product", "left_semi")
     return (lines.groupBy("product", "customer_key").agg(F.sum("quantity").alias("q"))
-            .select("product", "customer_key",
+            .select("product", F.xxhash64("product").alias("pid"), "customer_key",
                     F.log1p(F.greatest(F.col("q").cast("double"), F.lit(1.0))).alias("w")))
 
 
 def _gram_partials(batches):
-    """Per task: product-pair sums of w_p*w_r and of co-buyers over the task's customers."""
+    """Per task: product-pair sums of w_p*w_r and of co-buyers over the task's customers.
+
+    The task's rows are grouped by customer; each customer adds the outer
+    product of its weight vector to a local Gram matrix (work = sum of squared
+    basket breadths), accumulated with ``bincount`` in chunks of bounded size.
+    Catalogues wider than ``GRAM_TILE`` are processed in tiles of the matrix.
+    Only the non-zero upper triangle leaves the task.
+    """
     frames = [b for b in batches]
     if not frames:
         return
     pdf = pd.concat(frames, ignore_index=True)
     if pdf.empty:
         return
-    products, p_idx = np.unique(pdf["product"].to_numpy(dtype=object).astype(str), return_inverse=True)
-    customers, c_idx = np.unique(pdf["customer_key"].to_numpy(dtype=object).astype(str), return_inverse=True)
+    p_idx, products = pd.factorize(pdf["pid"], sort=True)
+    c_idx, _ = pd.factorize(pdf["customer_key"])
+    products = np.asarray(products, dtype="int64")
     w = pdf["w"].to_numpy(dtype="float64")
-    n_p, n_c = len(products), len(customers)
-    order = np.argsort(c_idx, kind="stable")
+    order = np.lexsort((p_idx, c_idx))
     c_sorted, p_sorted, w_sorted = c_idx[order], p_idx[order], w[order]
-    rows_per_block = max(1, GRAM_CELLS_PER_BLOCK // max(n_p, 1))
-    bounds = np.searchsorted(c_sorted, np.arange(0, n_c + rows_per_block, rows_per_block))
+    starts = np.flatnonzero(np.r_[True, c_sorted[1:] != c_sorted[:-1]])
+    ends = np.r_[starts[1:], len(c_sorted)]
+    n_p = len(products)
     for t0 in range(0, n_p, GRAM_TILE):
         for t1 in range(t0, n_p, GRAM_TILE):
             a_hi, b_hi = min(t0 + GRAM_TILE, n_p), min(t1 + GRAM_TILE, n_p)
-            dot = np.zeros((a_hi - t0, b_hi - t1))
-            cnt = np.zeros((a_hi - t0, b_hi - t1))
-            for lo, hi in zip(bounds[:-1], bounds[1:]):
-                if hi <= lo:
+            width = b_hi - t1
+            cells = (a_hi - t0) * width
+            dot = np.zeros(cells)
+            cnt = np.zeros(cells)
+            pending_i, pending_j, pending_w, size = [], [], [], 0
+            for lo, hi in zip(starts, ends):
+                ps, ws = p_sorted[lo:hi], w_sorted[lo:hi]
+                left = (ps >= t0) & (ps < a_hi)
+                right = (ps >= t1) & (ps < b_hi)
+                if not left.any() or not right.any():
                     continue
-                cs, ps, ws = c_sorted[lo:hi], p_sorted[lo:hi], w_sorted[lo:hi]
-                base = cs[0]
-                rows = cs[-1] - base + 1
-                dense = np.zeros((rows, n_p))
-                dense[cs - base, ps] = ws
-                left, right = dense[:, t0:a_hi], dense[:, t1:b_hi]
-                dot += left.T @ right
-                cnt += (left > 0).astype("float64").T @ (right > 0).astype("float64")
-            ii, jj = np.nonzero(cnt)
-            ii, jj = ii + t0, jj + t1
+                li, lw = ps[left] - t0, ws[left]
+                ri, rw = ps[right] - t1, ws[right]
+                pending_i.append(np.repeat(li, len(ri)))
+                pending_j.append(np.tile(ri, len(li)))
+                pending_w.append(np.outer(lw, rw).ravel())
+                size += len(li) * len(ri)
+                if size >= GRAM_CELLS_PER_BLOCK:
+                    flat = np.concatenate(pending_i) * width + np.concatenate(pending_j)
+                    dot += np.bincount(flat, weights=np.concatenate(pending_w), minlength=cells)
+                    cnt += np.bincount(flat, minlength=cells)
+                    pending_i, pending_j, pending_w, size = [], [], [], 0
+            if pending_i:
+                flat = np.concatenate(pending_i) * width + np.concatenate(pending_j)
+                dot += np.bincount(flat, weights=np.concatenate(pending_w), minlength=cells)
+                cnt += np.bincount(flat, minlength=cells)
+            nz = np.flatnonzero(cnt)
+            ii, jj = nz // width + t0, nz % width + t1
             keep = ii < jj
             if not keep.any():
                 continue
-            ii, jj = ii[keep], jj[keep]
             yield pd.DataFrame({
-                "p1": products[ii], "p2": products[jj],
-                "dot": dot[ii - t0, jj - t1], "shared": cnt[ii - t0, jj - t1].round().astype("int64"),
+                "p1": products[ii[keep]], "p2": products[jj[keep]],
+                "dot": dot[nz[keep]], "shared": cnt[nz[keep]].astype("int64"),
             })
 
 
 def product_pairs(inter: DataFrame, interactions_per_task: int = INTERACTIONS_PER_TASK) -> DataFrame:
-    """(p1 < p2, dot, shared) summed over all customers."""
+    """(p1 < p2 product hashes, dot, shared) summed over all customers."""
     ship_package(inter.sparkSession)
     n_rows = inter.count()
-    parts = max(1, min(inter.sparkSession.sparkContext.defaultParallelism * 4,
-                       -(-n_rows // interactions_per_task)))
-    by_customer = inter.repartition(parts, "customer_key")
+    cores = inter.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, -(-n_rows // interactions_per_task))
+    by_customer = inter.select("pid", "customer_key", "w").repartition(parts, "customer_key")
     partial = by_customer.mapInPandas(_gram_partials, PAIR_SCHEMA)
     return partial.groupBy("p1", "p2").agg(F.sum("dot").alias("dot"), F.sum("shared").alias("shared"))
 
@@ -131,11 +155,16 @@ def rank_neighbors(pairs: DataFrame, top_k: int = TOP_K) -> DataFrame:
 def product_neighbors(ledger: DataFrame, top_k: int = TOP_K, min_customers: int = MIN_CUSTOMERS) -> DataFrame:
     """Top ``top_k`` most similar products per supported product, with shared-customer counts."""
     inter = interactions(ledger, min_customers).persist()
-    norms = inter.groupBy("product").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    norms = inter.groupBy("pid").agg(
+        F.min("product").alias("product"), F.max("product").alias("_other"),
+        F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    # fail loudly if two product names ever shared a hash
+    norms = norms.select("pid", "norm", F.when(F.col("product") == F.col("_other"), F.col("product"))
+                         .otherwise(F.raise_error(F.lit("product hash collision"))).alias("product"))
     pairs = product_pairs(inter)
     n1, n2 = norms.alias("n1"), norms.alias("n2")
-    sims = (pairs.join(n1, pairs.p1 == F.col("n1.product")).join(n2, pairs.p2 == F.col("n2.product"))
-            .select("p1", "p2", "shared",
+    sims = (pairs.join(n1, pairs.p1 == F.col("n1.pid")).join(n2, pairs.p2 == F.col("n2.pid"))
+            .select(F.col("n1.product").alias("p1"), F.col("n2.product").alias("p2"), "shared",
                     F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("dot") / (F.col("n1.norm") * F.col("n2.norm"))))
                     .alias("similarity")))
     return rank_neighbors(sims, top_k)
