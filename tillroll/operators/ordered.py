@@ -23,29 +23,26 @@ def rank_within_groups(df: DataFrame, key_cols: list[str], order_cols: list[str]
                        rank_col: str = "group_rank") -> DataFrame:
     """Add the size of each row's group and its 1-based position in ``order_cols`` order.
 
-    Groups compare keys as raw values, null equal to null.  ``bucket_cols`` cut the
-    order into consecutive ranges (for example ``floor(line_no / 2^20)``) so that
-    even a group holding a third of all rows is ranked in bounded pieces:
+    Groups compare keys as raw values, null equal to null; ``order_cols`` must be
+    a unique key of the rows.  ``bucket_cols`` cut the order into consecutive
+    ranges (for example ``floor(line_no / 2^20)``) so that even a group holding a
+    third of all rows is ranked in bounded pieces:
 
     1. group sizes by aggregation (map-side partial counts collapse hot groups);
-    2. rows are matched only against the keys of groups with copies; rows of
-       singleton groups get rank 1 with no further shuffle;
-    3. rows of larger groups are ranked inside (group, bucket), and each bucket
-       adds the row count of the earlier buckets of its group.
+    2. rows are matched only against the keys of groups with copies (usually a
+       small table that AQE broadcasts); rows of singleton groups get rank 1;
+    3. rows of larger groups are ranked inside (group, bucket), each bucket adds
+       the row count of the earlier buckets of its group, and the resulting
+       (order key, rank) table is joined back to the rows.
     """
     sizes = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias(size_col))
-    # Only groups with copies need ranking; their keys are usually a small table,
-    # which AQE broadcasts from its measured size (a large one falls back to a
-    # sort-merge join), so the bulk of the rows is not shuffled again.
     multi_keys = sizes.where(F.col(size_col) > 1)
     left, right = df.alias("_rows"), multi_keys.alias("_sizes")
     sized = left.join(right, _null_safe_on(left, right, key_cols), "left").select(
         "_rows.*", F.coalesce(F.col(f"_sizes.{size_col}"), F.lit(1)).alias(size_col))
 
-    singles = sized.where(F.col(size_col) == 1).withColumn(rank_col, F.lit(1))
-
     bucket_names = [f"__bucket{i}" for i in range(len(bucket_cols))]
-    multi = sized.where(F.col(size_col) > 1)
+    multi = sized.where(F.col(size_col) > 1).select(*key_cols, *order_cols)
     for name, expr in zip(bucket_names, bucket_cols):
         multi = multi.withColumn(name, expr)
     piece = Window.partitionBy(*key_cols, *bucket_names)
@@ -56,13 +53,12 @@ def rank_within_groups(df: DataFrame, key_cols: list[str], order_cols: list[str]
     earlier = (Window.partitionBy(*key_cols).orderBy(*bucket_names)
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = pieces.withColumn("__offset", F.coalesce(F.sum("__piece_rows").over(earlier), F.lit(0)))
-    offsets = offsets.drop("__piece_rows")
     ml, mr = multi.alias("_m"), offsets.alias("_o")
-    ranked = (ml.join(mr, _null_safe_on(ml, mr, key_cols + bucket_names), "inner")
-              .select("_m.*", F.col("_o.__offset"))
-              .withColumn(rank_col, (F.col("__piece_rank") + F.col("__offset")).cast("int"))
-              .drop("__piece_rank", "__piece_rows", "__offset", *bucket_names))
-    return singles.unionByName(ranked)
+    ranks = (ml.join(mr, _null_safe_on(ml, mr, key_cols + bucket_names), "inner")
+             .select(*[F.col(f"_m.{c}") for c in order_cols],
+                     (F.col("_m.__piece_rank") + F.col("_o.__offset")).cast("int").alias("__rank")))
+    out = sized.join(ranks, order_cols, "left")
+    return out.withColumn(rank_col, F.coalesce(F.col("__rank"), F.lit(1)).cast("int")).drop("__rank")
 
 
 def global_rank(df: DataFrame, order_cols: list[Column], value_col: str | None = None,
