@@ -159,8 +159,15 @@ def view_rows(views: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def filtered_export(views: DataFrame, ledger: DataFrame, limit: int = EXPORT_ROW_LIMIT) -> DataFrame:
-    rows = view_rows(views, ledger).select("view_id", *EXPORT_COLUMNS)
-    return first_n_per_group(rows, ["view_id"], "line_no", limit)
+    """Rows of each accepted view with its ``limit`` smallest line numbers.
+
+    The selection runs on a narrow projection (line number, date, market,
+    segment); only the kept lines are joined back to the full-width ledger.
+    """
+    narrow = ledger.select("line_no", "purchase_date", "country_clean", "customer_segment")
+    selected = view_days(views, ledger).join(narrow, "purchase_date").where(_in_view()).select("view_id", "line_no")
+    kept = first_n_per_group(selected, ["view_id"], "line_no", limit)
+    return kept.join(ledger.select(*EXPORT_COLUMNS), "line_no").select("view_id", *EXPORT_COLUMNS)
 
 
 # ------------------------------------------------------------------ unfiltered chart tables
