@@ -15,7 +15,9 @@ m AS (
 SELECT c.customer_key, last_purchase, first_purchase, CAST(frequency_orders AS BIGINT) AS frequency_orders,
        monetary_value, units, CAST(active_months AS BIGINT) AS active_months, m.country_clean AS country,
        CAST(snap.d - CAST(last_purchase AS DATE) AS BIGINT) AS recency_days,
-       CAST(round(CAST(monetary_value AS DOUBLE) / frequency_orders, 4) AS DECIMAL(38,4)) AS average_order_value,
+       -- exact half-away rounding of value / orders to 4 decimals (both non-negative)
+       CAST(((CAST(monetary_value * 10000 AS HUGEINT) * 2 + frequency_orders) // (2 * frequency_orders)) * 0.0001
+            AS DECIMAL(38,4)) AS average_order_value,
        CAST(floor((epoch_us(last_purchase) - epoch_us(first_purchase)) / 86400000000) AS BIGINT) AS tenure_days,
        CASE WHEN frequency_orders > 1
             THEN floor((epoch_us(last_purchase) - epoch_us(first_purchase)) / 86400000000) / (frequency_orders - 1)
