@@ -100,3 +100,29 @@ def test_price_bands(rows):
     assert rows[7]["price_band"] == "Premium (20-100]"
     assert rows[22]["price_band"] == "Luxury (100+)"
     assert rows[13]["price_band"] is None
+
+
+def test_filter_ledger_bounds_and_lists(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tillroll.operators.views import filter_ledger
+
+    raw = spark.createDataFrame(EDGE_ROWS, INVOICE_LINES_SCHEMA)
+    ledger = enrich(raw).withColumn("customer_segment", F.lit("Guest / Unidentified"))
+    got = sorted(r["line_no"] for r in filter_ledger(ledger, "2023-12-01", dt.date(2023, 12, 1)).collect())
+    assert got == [1, 2, 3, 4, 5, 6, 7, 24]
+    got = sorted(r["line_no"] for r in filter_ledger(ledger, "2023-12-01", "2023-12-04", ["Germany"]).collect())
+    assert got == [6, 7, 12, 13, 14, 19, 20, 21, 22, 23]
+    assert filter_ledger(ledger, "2023-12-01", "2023-12-04", [], ["Champions"]).count() == 0
+    with pytest.raises(ValueError):
+        filter_ledger(ledger, "2023-12-05", "2023-12-04")
+
+
+def test_field_comments_kept(spark):
+    from tillroll.operators.ledger import FIELD_DEFINITIONS, with_field_comments
+
+    raw = spark.createDataFrame(EDGE_ROWS, INVOICE_LINES_SCHEMA)
+    out = with_field_comments(enrich(raw))
+    assert out.schema["gross"].metadata["comment"] == FIELD_DEFINITIONS["gross"]

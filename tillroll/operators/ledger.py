@@ -208,3 +208,30 @@ def sql_transactions(ledger: DataFrame) -> DataFrame:
         "gross", "return_value", "net", "customer_segment",
     ]
     return ledger.select(*cols)
+
+
+# Definitions shown next to the derived ledger fields (data dictionary).
+FIELD_DEFINITIONS = {
+    "description_clean": "Product text trimmed of white space and upper-cased; a placeholder names the stock code when missing.",
+    "country_clean": "Market name trimmed of white space; UNKNOWN MARKET when missing.",
+    "customer_key": "Customer number, or GUEST- plus the invoice number for anonymous invoices.",
+    "is_canonical": "First copy, in export order, of a group of exactly repeated source rows.",
+    "status": "Transaction status: return or cancellation, zero quantity, price adjustment, free item, invalid date or completed sale.",
+    "ready": "Completed sale on a canonical row: counted in revenue, product and basket measures.",
+    "rfm_eligible": "Analysis-ready sale of an identified customer: counted in the customer table.",
+    "gross": "Quantity times unit price for analysis-ready rows, else 0 (exact decimal).",
+    "return_value": "Absolute value of returned or cancelled lines with a positive price, on canonical rows (exact decimal).",
+    "net": "Gross minus return value.",
+    "issue_count": "Number of data-quality issues flagged on the row.",
+    "price_band": "Unit-price band, intervals closed on the right.",
+    "customer_segment": "Segment of the customer from the frozen model, or Guest / Unidentified.",
+}
+
+
+def with_field_comments(ledger: DataFrame) -> DataFrame:
+    """Attach the field definitions as column comments (kept in the Parquet schema metadata)."""
+    out = ledger
+    for name, text in FIELD_DEFINITIONS.items():
+        if name in out.columns:
+            out = out.withMetadata(name, {"comment": text})
+    return out

@@ -214,6 +214,13 @@ def label_clusters(profile: list[tuple[int, float, float, float]]) -> dict[int,
     return {champion: "Champions", at_risk: "At Risk", loyal: "Loyal Growth", occasional: "Occasional"}
 
 
+def cluster_profile(rfm: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Per cluster: customers and the mean raw recency, frequency and value."""
+    return (assignments.select("customer_key", "cluster").join(rfm.select("customer_key", *FEATURES), "customer_key")
+            .groupBy("cluster").agg(F.count(F.lit(1)).alias("customers"),
+                                    *[F.avg(F.col(f).cast("double")).alias(f) for f in FEATURES]))
+
+
 def fit_segments(rfm: DataFrame, k: int = 4, seeds: tuple[int, ...] = (42, 7, 2024)):
     """Fit the four-segment model on an RFM table.
 
@@ -225,9 +232,7 @@ def fit_segments(rfm: DataFrame, k: int = 4, seeds: tuple[int, ...] = (42, 7, 20
     try:
         centers, inertia = fit_kmeans(features, k, seeds)
         assigned = _assign(features, centers)
-        profile_rows = (assigned.join(rfm.select("customer_key", *FEATURES), "customer_key")
-                        .groupBy("cluster")
-                        .agg(*[F.avg(F.col(f).cast("double")).alias(f) for f in FEATURES]).collect())
+        profile_rows = cluster_profile(rfm, assigned).collect()
         profile = [(r["cluster"], r[FEATURES[0]], r[FEATURES[1]], r[FEATURES[2]]) for r in profile_rows]
         labels = label_clusters(profile)
     finally:

@@ -51,6 +51,29 @@ def _sum_money(col: str) -> Column:
 
 # ------------------------------------------------------------------ saved filters
 
+def filter_ledger(ledger: DataFrame, start, end, markets: list[str] | None = None,
+                  segments: list[str] | None = None) -> DataFrame:
+    """Ledger rows of one dashboard filter: purchase date in [start, end], exact market and segment match.
+
+    Empty lists mean all.  The date bound is written on ``invoice_ts`` as
+    ``>= start`` and ``< end + 1 day`` so Parquet can skip row groups; rows
+    without a date drop out.  A start after the end is rejected.
+    """
+    import datetime as dt
+
+    start_d = start if isinstance(start, dt.date) else dt.date.fromisoformat(str(start))
+    end_d = end if isinstance(end, dt.date) else dt.date.fromisoformat(str(end))
+    if start_d > end_d:
+        raise ValueError(f"filter start {start_d} is after its end {end_d}")
+    out = ledger.where((F.col("invoice_ts") >= F.lit(start_d).cast("timestamp"))
+                       & (F.col("invoice_ts") < F.lit(end_d + dt.timedelta(days=1)).cast("timestamp")))
+    if markets:
+        out = out.where(F.col("country_clean").isin(list(markets)))
+    if segments:
+        out = out.where(F.col("customer_segment").isin(list(segments)))
+    return out
+
+
 def accepted_views(views: DataFrame) -> DataFrame:
     return views.where(F.col("start_date") <= F.col("end_date"))
 
@@ -403,6 +426,14 @@ def ledger_preview(ledger: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     return ledger.orderBy("line_no").limit(n).select(*PREVIEW_COLUMNS)
 
 
+RAW_PREVIEW_ROWS = 250
+
+
+def raw_preview(raw: DataFrame, n: int = RAW_PREVIEW_ROWS) -> DataFrame:
+    """The first rows of the raw export in file order, source columns only."""
+    return raw.orderBy("line_no").limit(n)
+
+
 def rfm_sample(rfm_seg: DataFrame, n: int = SAMPLE_ROWS, seed: int = SAMPLE_SEED) -> DataFrame:
     """Up to ``n`` customers chosen by a seeded hash of the key: the same subset on any partitioning."""
     key = F.xxhash64(F.col("customer_key"), F.lit(seed))

@@ -8,14 +8,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators import ledger as ledger_ops
 from tillroll.operators import quality, reports
 from tillroll.operators.segments import SegmentModel, euclidean_silhouette, fit_segments, k_sweep, \
     standardised_features, _assign
 from tillroll.plans.context import LedgerContext, context
 
-LEDGER_OUTPUT_COLUMNS = None  # the ledger keeps every column it has
-
-
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write zstd Parquet (replacing an earlier version) and return the table read back."""
     df.write.mode("overwrite").option("compression", "zstd").parquet(path)
@@ -39,8 +37,7 @@ def build_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched ledger with segment tags, written as zstd Parquet and gzip CSV."""
     ctx = context(spark, data_dir)
     out = f"{ctx.run_dir()}/outputs/ledger"
-    ledger = ctx.ledger()
-    # CSV holds no typed booleans/decimals; write every column as text of its value
+    ledger = ledger_ops.with_field_comments(ctx.ledger())
     write_csv(ledger, out + "_csv", gzip=True)
     return write_parquet(ledger, out + "_parquet")
 
@@ -222,6 +219,11 @@ def check_readonly(sql: str) -> str:
     return text
 
 
+def list_tables(spark: SparkSession) -> list[str]:
+    """Names of the registered summary tables, sorted."""
+    return sorted(t.name for t in spark.catalog.listTables())
+
+
 def run_readonly(spark: SparkSession, sql: str) -> DataFrame:
     """Run a checked read-only query over the registered summary tables."""
     return spark.sql(check_readonly(sql))
