@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the ledger jobs compute.
+"""Oracle SQL (DuckDB dialect) stating what the ledger jobs compute.
 
 Each ``NAME.sql`` file is a statement over the raw tables registered as views
 under their table names.  Statements refer to helper relations that
