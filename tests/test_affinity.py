@@ -73,3 +73,21 @@ def test_anchor_lookups(spark):
         by.setdefault(r["request_id"], []).append(r["rank"])
     assert sorted(by) == [1, 2]
     assert sorted(by[2]) == [1, 2] and len(by[1]) <= 5
+
+
+def test_approximate_neighbors_recall_and_exact_scores(spark, small_dir):
+    """Held-out accuracy: the approximate job finds most exact neighbours and scores them exactly."""
+    from tillroll.operators.affinity import approx_product_neighbors
+    from tillroll.plans.context import context
+
+    ledger = context(spark, small_dir).enriched()
+    exact = {(r["product"], r["recommended_product"]): r["similarity"] for r in product_neighbors(ledger).collect()}
+    approx = approx_product_neighbors(ledger).collect()
+    found = [(r["product"], r["recommended_product"]) for r in approx]
+    recall = sum(1 for pair in found if pair in exact) / len(exact)
+    assert recall >= 0.6
+    for r in approx:
+        pair = (r["product"], r["recommended_product"])
+        if pair in exact:
+            assert abs(r["similarity"] - exact[pair]) < 1e-9
+        assert 0.0 <= r["similarity"] <= 1.0 and 1 <= r["rank"] <= 5
