@@ -164,8 +164,19 @@ def analysis_catalogue(ctx: LedgerContext) -> list[tuple[str, DataFrame]]:
     ]
 
 
+_PUBLISHED: dict[int, dict[str, DataFrame]] = {}
+
+
 def publish_tables(ctx: LedgerContext) -> dict[str, DataFrame]:
-    """Write every analysis (CSV folder + Parquet) and register it as a named view, replacing older ones."""
+    """Write every analysis (CSV folder + Parquet) and register it as a named view, replacing older ones.
+
+    Published once per context; later calls re-register the same stored tables.
+    """
+    done = _PUBLISHED.get(id(ctx))
+    if done is not None:
+        for name, stored in done.items():
+            stored.createOrReplaceTempView(name)
+        return done
     base = f"{ctx.run_dir()}/published"
     tables = analysis_catalogue(ctx) + [
         ("rfm_customers", ctx.rfm()),
@@ -178,6 +189,7 @@ def publish_tables(ctx: LedgerContext) -> dict[str, DataFrame]:
         write_csv(stored, f"{base}/csv/{name}")
         stored.createOrReplaceTempView(name)
         published[name] = stored
+    _PUBLISHED[id(ctx)] = published
     return published
 
 
