@@ -48,3 +48,22 @@ def test_gate_on_column_lists():
     require_columns(["a", "b"], ["a"])
     with pytest.raises(ValueError, match="b, c"):
         require_columns(["a"], ["c", "b", "a"])
+
+
+def test_profile_and_report_round_trip(spark, small_dir):
+    from tillroll.operators import quality
+    from tillroll.plans.build import write_csv, write_json
+    from tillroll.plans.context import context
+    from tillroll.sources.tables import read_json_records, read_report_csv
+
+    ctx = context(spark, small_dir)
+    folder = tempfile.mkdtemp(prefix="round-trip-")
+    profile = quality.dataset_profile(ctx.enriched(), ctx.table("invoice_lines"), ctx.rfm(), 0.25, 12.5)
+    write_json(profile, os.path.join(folder, "profile"))
+    back = read_json_records(spark, os.path.join(folder, "profile"), profile.schema)
+    assert back.collect() == profile.collect()
+
+    report = quality.quality_report(ctx.enriched())
+    write_csv(report, os.path.join(folder, "quality"))
+    again = read_report_csv(spark, os.path.join(folder, "quality"), report.schema)
+    assert sorted(again.collect()) == sorted(report.collect())

@@ -156,3 +156,13 @@ def read_invoice_csv(spark: SparkSession, path: str, with_line_no: bool = True)
         return typed
     indexed = typed.rdd.zipWithIndex().map(lambda pair: (pair[1] + 1,) + tuple(pair[0]))
     return spark.createDataFrame(indexed, INVOICE_LINES_SCHEMA)
+
+
+def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read JSON documents written by the build (dataset profile, findings) with a fixed schema."""
+    return spark.read.schema(schema).option("multiLine", False).json(path)
+
+
+def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV report written by the build (quality report, cluster evaluation) with a fixed schema."""
+    return spark.read.schema(schema).option("header", True).csv(path)
