@@ -62,34 +62,26 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (pandas-based operators).
+    """Make this package importable by Python workers, once per application.
 
-    Deployments usually pass the package with ``--py-files``; when the workers
-    cannot import it yet, it is zipped once into the shared work folder and
-    added to the context.
+    The source is zipped and handed to Spark, which serves the archive to every executor itself, so no
+    shared folder is needed.  Deployments that pass the package with ``--py-files`` are left alone.
     """
-    import importlib.util
     import os
+    import tempfile
     import zipfile
 
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{work_dir(spark)}/pyfiles-{app}"
-    local_target = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local_target:
-        raise RuntimeError("ship the tillroll package with --py-files on this cluster")
-    os.makedirs(local_target, exist_ok=True)
-    archive = os.path.join(local_target, "tillroll.zip")
-    if not os.path.exists(archive):
+    if os.path.isdir(package_dir):
+        archive = os.path.join(tempfile.mkdtemp(prefix="tillroll-package-"), "tillroll.zip")
         with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
             for root, _, files in os.walk(package_dir):
                 for name in files:
                     if name.endswith((".py", ".sql")):
                         full = os.path.join(root, name)
                         zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
-    assert importlib.util.find_spec("tillroll") is not None
+        sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
