@@ -30,7 +30,7 @@ SKETCH = 512
 #: Standard deviations by which the sketch of a pair at the threshold may fall short.
 MARGIN = 4.5
 #: Nodes of one key's group that are compared in one task.
-BLOCK = 4096
+BLOCK = 1024
 
 _FACTORS = np.random.default_rng(4).integers(0, 1 << 63, CHUNKS * PLACES + SKETCH, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -134,27 +134,35 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, last_id = keys[-1:], ids[-1:]
 
 
-def _compare(similarity: float):
+def _compare(percent: int):
+    similarity = percent / 100
     least = similarity - MARGIN * (similarity * (1 - similarity) / SKETCH) ** 0.5
 
     def run(group: pa.Table) -> pa.Table:
-        """Likely links between one key's stray nodes and the nodes of one block with another component."""
+        """Links between one key's stray nodes and the nodes of one block, one for each other component."""
         group = group.combine_chunks()
-        ids, labels = group["id"].to_numpy(), group["component"].to_numpy()
-        stray, home = (group[c].to_numpy() for c in ("stray", "home"))
+        ids, labels, stray, home = (group[c].to_numpy() for c in ("id", "component", "stray", "home"))
         sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(ids), SKETCH)
         signature = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint16).reshape(len(ids), -1).astype(np.int64)
+        sets = group["shingles"].combine_chunks()
+        values, at = sets.flatten().to_numpy(), np.concatenate(([0], np.cumsum(sets.value_lengths().to_numpy())))
         place = int(group["key"][0].as_py()) >> 48
         earlier = np.stack([_key(signature, p) for p in range(place)], 1) if place else np.zeros((len(ids), 0), np.int64)
-        found: list[np.ndarray] = []
+        links = []
         for x in np.flatnonzero(stray):
             # pairs of strays count once, in the home block of the larger one, and each pair only under its first common key
             others = np.flatnonzero(home & (labels != labels[x]) & (~stray | (ids > ids[x])))
-            others = others[np.count_nonzero(sketch[others] == sketch[x], axis=1) >= least * SKETCH]
+            same = np.count_nonzero(sketch[others] == sketch[x], axis=1)
+            others = others[np.argsort(-same, kind="stable")[:np.count_nonzero(same >= least * SKETCH)]]
             others = others[~(earlier[others] == earlier[x]).any(axis=1)]
-            found.append(np.stack((np.full(len(others), ids[x]), ids[others])))
-        pairs = np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
-        return pa.table({"a": pa.array(pairs[0]), "b": pa.array(pairs[1])})
+            own, joined = values[at[x]:at[x + 1]], set()
+            for y in others.tolist():  # the most similar first, until the component is reached
+                if labels[y] not in joined:
+                    common = len(np.intersect1d(own, values[at[y]:at[y + 1]], assume_unique=True))
+                    if 100 * common >= percent * (len(own) + at[y + 1] - at[y] - common):
+                        links.append((ids[x], ids[y]))
+                        joined.add(labels[y])
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
     return run
 
 
@@ -205,9 +213,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     rest = labelled.join(split, "key").withColumns({"stray": stray, "at": home}).withColumn(
         "block", F.explode(F.when(F.col("stray"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array("at"))))
     rest = rest.withColumn("home", F.col("block") == F.col("at")).select("key", "block", "id", "component", "stray", "home")
-    likely = rest.join(sets.select("id", "sketch", "signature"), "id").groupBy("key", "block").applyInArrow(
-        _compare(percent / 100), "a long, b long")
-    more = stored(_confirmed(likely, sets, percent), "more_links")
+    more = stored(rest.join(sets, "id").groupBy("key", "block").applyInArrow(_compare(percent), "a long, b long"), "more_links")
     found = components(links.unionByName(more)) if not more.isEmpty() else found
 
     labels = nodes.join(found, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
