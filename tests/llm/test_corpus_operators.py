@@ -106,7 +106,7 @@ def test_earlier_strings_match_a_set_of_all_strings(docs, texts):
 def test_suffix_order_is_the_sorted_order():
     text = np.random.default_rng(1).integers(97, 99, 400).astype(np.uint8)
     starts = np.arange(0, 360)
-    order, shared = suffix_duplicates.suffix_order(text, starts, 40)
+    order, shared = suffix_duplicates.suffix_order(text, starts, 40, np.zeros(len(starts), np.int64))
     cut = [text[s:s + 40].tobytes() for s in starts[order]]
     assert cut == sorted(cut)
     assert shared.tolist() == [next((k for k in range(40) if a[k] != b[k]), 40) for a, b in zip(cut, cut[1:])]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tillroll.llm.occurrences import FOUND, SENT, _blob, by_document, joined, parts_of, repeated, runs, send
 from tillroll.llm.storage import read_columns, stored
 from tillroll.llm.substring_duplicates import least_in_reach, marked
-from tillroll.llm.textcols import byte_values, mix, prefix_hash, slices, span_hash, utf8, window_hash
+from tillroll.llm.textcols import byte_values, mix, powers, prefix_hash, slices, span_hash, utf8, window_hash
 
 #: Bytes of an anchor.
 ANCHOR = 16
@@ -123,29 +123,34 @@ def _contexts(size: int, parts: int):
     return run
 
 
-def suffix_order(text: np.ndarray, starts: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the suffixes at ``starts`` by their first ``reach`` bytes, and neighbours' common extensions.
+def suffix_order(text: np.ndarray, starts: np.ndarray, reach: int, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the suffixes at ``starts`` by group and first ``reach`` bytes, and neighbours' common extensions.
 
-    ``text`` must go on for ``reach`` bytes after each start.  Merges all pairs of sorted runs of a level at
+    ``text`` must go on for ``reach`` bytes after each start.  Suffixes are compared only within a group.  Merges all pairs of sorted runs of a level at
     once: each suffix finds its rank in the other run by binary search.
     """
     sums = prefix_hash(byte_values(text))
+    back = powers(len(sums))[1]
 
     def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         low, high = np.zeros(len(a), np.int64), np.full(len(a), reach)
         while (low < high).any():
             middle = (low + high + 1) // 2
-            same = span_hash(sums, a, a + middle) == span_hash(sums, b, b + middle)
+            same = (sums[a + middle] - sums[a]) * back[a] == (sums[b + middle] - sums[b]) * back[b]
             low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
         return low
 
-    def below(a: np.ndarray, b: np.ndarray, ties: np.ndarray) -> np.ndarray:
-        """Whether suffix b sorts before suffix a; equal ones do if ``ties``."""
+    def below(x: np.ndarray, y: np.ndarray, ties: np.ndarray) -> np.ndarray:
+        """Whether suffix y sorts before suffix x; equal ones do if ``ties``."""
+        out = group[y] < group[x]
+        same = np.flatnonzero(group[y] == group[x])
+        a, b = starts[x[same]], starts[y[same]]
         n = common(a, b)
         inside = np.minimum(n, reach - 1)
-        return np.where(n == reach, ties, text[b + inside] < text[a + inside])
+        out[same] = np.where(n == reach, ties[same], text[b + inside] < text[a + inside])
+        return out
 
-    order, n, width = np.arange(len(starts)), len(starts), 1
+    order, n, width = np.argsort(group, kind="stable"), len(starts), 1
     while width < n:
         index = np.arange(n)
         run = index // width
@@ -155,7 +160,7 @@ def suffix_order(text: np.ndarray, starts: np.ndarray, reach: int) -> tuple[np.n
         open_ = np.flatnonzero(low < high)
         while len(open_):
             middle = (low[open_] + high[open_]) // 2
-            less = below(starts[order[open_]], starts[order[middle]], after[open_])
+            less = below(order[open_], order[middle], after[open_])
             low[open_], high[open_] = np.where(less, middle + 1, low[open_]), np.where(less, high[open_], middle)
             open_ = open_[low[open_] < high[open_]]
         merged = np.empty_like(order)
@@ -184,7 +189,8 @@ def _compare(size: int):
         docs, positions = table["doc_id"].to_numpy(), table["position"].to_numpy()
         after, n_after = _padded(table["after"], size, False)
         before, n_before = _padded(table["before"], size - ANCHOR, True)
-        order, shared = suffix_order(np.concatenate([after.ravel(), np.zeros(size, np.uint8)]), np.arange(len(docs)) * size, size)
+        order, shared = suffix_order(np.concatenate([after.ravel(), np.zeros(size, np.uint8)]), np.arange(len(docs)) * size, size,
+                                     table["anchor"].to_numpy())
         # hash of the bytes before the anchor, from the anchor outwards
         outward = np.zeros((len(docs), size - ANCHOR + 1), np.uint64)
         weights = np.random.default_rng(8).integers(0, 1 << 63, size - ANCHOR, np.uint64) * np.uint64(2) + np.uint64(1)

@@ -25,7 +25,7 @@ _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) *
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-_powers: dict[str, np.ndarray] = {}
+_tables: dict[str, np.ndarray] = {}
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -35,27 +35,27 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to n - 1 of the base and of its inverse modulo 2**64."""
-    if len(_powers.get("up", ())) < n:
+    if len(_tables.get("up", ())) < n:
         size = 1 << max(16, (n - 1).bit_length())
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
             factors = np.full(size, base, np.uint64)
             factors[0] = 1
-            _powers[name] = np.multiply.accumulate(factors)
-    return _powers["up"][:n], _powers["down"][:n]
+            _tables[name] = np.multiply.accumulate(factors)
+    return _tables["up"][:n], _tables["down"][:n]
 
 
 def prefix_hash(values: np.ndarray) -> np.ndarray:
     """Prefix sums from which ``span_hash`` takes the hash of any stretch of ``values``."""
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _power(len(values))[0], out=sums[1:])
+    np.cumsum(values * powers(len(values))[0], out=sums[1:])
     return sums
 
 
 def span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of the values from each ``start`` to before each ``end``, wherever they lie."""
-    return mix((sums[end] - sums[start]) * _power(len(sums))[1][start] + (end - start).astype(np.uint64))
+    return mix((sums[end] - sums[start]) * powers(len(sums))[1][start] + (end - start).astype(np.uint64))
 
 
 def window_hash(values: np.ndarray, size: int) -> np.ndarray:

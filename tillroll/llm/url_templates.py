@@ -85,9 +85,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     tree = stored(_generalised(stored(shapes, "shapes")), "tree")
 
     sums = [F.sum("labels").alias("labels"), F.sum("blocked").alias("blocked")]
-    total = tree.agg(*sums).select(F.coalesce(F.col("blocked") / F.nullif("labels", F.lit(0)), F.lit(0.0)).alias("share"))
-    everywhere = tree.groupBy("template").agg(*sums).crossJoin(F.broadcast(total)).select(  # one row
-        "template", ((F.col("blocked") + PRIOR * F.col("share")) / (F.col("labels") + PRIOR)).alias("expected"))
+    total = tree.agg(*sums).first()
+    usual = total["blocked"] / total["labels"] if total["labels"] else 0.0
+    everywhere = tree.groupBy("template").agg(*sums).select(
+        "template", ((F.col("blocked") + PRIOR * usual) / (F.col("labels") + PRIOR)).alias("expected"))
     parent = F.regexp_replace("template", "/[^/]*$", "")
     branches = tree.groupBy("host", "template").agg(*sums).withColumn("parent", parent).join(everywhere, "template")
     rate = F.col("blocked") / F.col("labels")
