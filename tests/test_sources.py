@@ -67,3 +67,14 @@ def test_profile_and_report_round_trip(spark, small_dir):
     write_csv(report, os.path.join(folder, "quality"))
     again = read_report_csv(spark, os.path.join(folder, "quality"), report.schema)
     assert sorted(again.collect()) == sorted(report.collect())
+
+
+def test_csv_export_rounds_numbers_and_keeps_quoted_line_breaks(spark, tmp_path):
+    from tillroll.sources.tables import SOURCE_COLUMNS
+
+    path = tmp_path / "export.csv"  # made-up export lines
+    path.write_text(",".join(SOURCE_COLUMNS) + "\n" + "\n".join([
+        '1,A1,"TWO\nLINES",3,1/2/2023 8:00,1.5,17850.0,France', "2,A2,PLAIN,x,1/2/2023 8:01,2.0,17851,Spain"]) + "\n")
+    rows = read_invoice_csv(spark, str(path)).orderBy("line_no").collect()
+    assert [(r.line_no, r.description, r.quantity, r.customer_id) for r in rows] == [
+        (1, "TWO\nLINES", 3, 17850), (2, "PLAIN", None, 17851)]

@@ -175,6 +175,35 @@ def business_findings(results: dict[str, DataFrame]) -> DataFrame:
         ("issue_counts", [F.col("rows").desc(), F.col("issue")],
          F.concat(F.lit("Most common data issue: "), F.col("issue"), F.lit(" ("), fmt("rows", 0), F.lit(" rows).")),
          "Data quality", "Fix the most common issue at the source system."),
+        ("product_velocity_value", [F.col("units_sold").desc(), F.col("description_clean")],
+         F.concat(F.col("description_clean"), F.lit(" moves the most units, "), fmt("units_sold", 0), F.lit(", at "),
+                  fmt("revenue_per_unit"), F.lit(" each.")),
+         "Velocity and value", "Test small price steps on fast movers with low revenue per unit."),
+        ("market_returns", [F.col("return_value").desc(), F.col("country_clean")],
+         F.concat(F.col("country_clean"), F.lit(" returns goods worth "), fmt("return_value"), F.lit(", "),
+                  fmt("return_rate_pct"), F.lit("% of its sales.")),
+         "Market returns", "Look into delivery and product fit in that market."),
+        ("new_vs_repeat_revenue", [F.col("year_month").desc()],
+         F.concat(F.lit("In "), F.col("year_month"), F.lit(", returning customers brought "), fmt("repeat_revenue"),
+                  F.lit(" and new ones "), fmt("new_revenue"), F.lit(".")),
+         "New and repeat revenue", "Balance spending on acquisition and retention."),
+        ("segment_profile", [F.col("avg_customer_value").desc(), F.col("segment")],
+         F.concat(F.col("segment"), F.lit(" are worth "), fmt("avg_customer_value"), F.lit(" each over "),
+                  fmt("avg_orders", 1), F.lit(" orders.")),
+         "Segment behaviour", "Move the next segment towards the order habits of the best."),
+        ("cadence_bands", [F.col("customers").desc(), F.col("band")],
+         F.concat(F.lit("The most common purchase rhythm is "), F.col("band"), F.lit(" ("), fmt("customers", 0), F.lit(" customers).")),
+         "Purchase rhythm", "Send reminders shortly before the next order is due."),
+        ("cohort_retention", [(F.col("cohort_index") == 1).desc(), F.col("retention_pct").desc(), F.col("cohort_month")],
+         F.concat(F.lit("Of the customers won in "), F.col("cohort_month"), F.lit(", "), fmt("retention_pct"),
+                  F.lit("% were active "), F.col("cohort_index").cast("string"), F.lit(" month(s) later.")),
+         "Cohort retention", "Find out what that cohort was offered and repeat it."),
+        ("zero_price_lines", [],
+         F.concat(fmt("lines", 0), F.lit(" lines over "), fmt("products", 0), F.lit(" products carry no price.")),
+         "Free items", "Check whether free items are meant as such."),
+        ("neighbor_listing", [F.col("similarity").desc(), F.col("product"), F.col("rank")],
+         F.concat(F.col("recommended_product"), F.lit(" is the closest match for "), F.col("product"), F.lit(".")),
+         "Cross-selling", "Show the closest matches next to each product."),
     ]
     parts = [_lead(results[name], order, text, name, title, action)
              for name, order, text, title, action in specs if name in results]

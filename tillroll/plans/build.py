@@ -205,29 +205,33 @@ def publish_summary_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
-    return quality.business_findings(dict(analysis_catalogue(ctx)))
+    findings = write_parquet(quality.business_findings(dict(analysis_catalogue(ctx))), f"{ctx.run_dir()}/outputs/findings")
+    write_json(findings, f"{ctx.run_dir()}/outputs/findings_json")
+    return findings
 
 
 # ------------------------------------------------------------------ ad-hoc SQL
 
-# Statement words that change data or the catalogue; a read-only query never needs them.
-WRITE_WORDS = ["INSERT", "UPDATE", "DELETE", "DROP", "CREATE", "ALTER", "TRUNCATE", "MERGE", "REPLACE",
-               "GRANT", "REVOKE", "ATTACH", "DETACH", "COPY", "PRAGMA", "VACUUM", "LOAD", "CACHE",
-               "UNCACHE", "REFRESH", "SET", "RESET", "ADD", "MSCK", "ANALYZE", "USE"]
+# Text, quoted names and comments, none of which hold keywords of the statement.
+_OPAQUE = re.compile(r"""'(?:[^'\\]|\\.|'')*'|"(?:[^"\\]|\\.|"")*"|`(?:[^`]|``)*`|--[^\n]*|/\*.*?\*/""", re.S)
+# What can follow WITH and change data, and functions that call any Java method.
+_FORBIDDEN = re.compile(r"\b(INSERT\s+(INTO|OVERWRITE)|MERGE\s+(WITH\s+SCHEMA\s+EVOLUTION\s+)?INTO|DELETE\s+FROM|UPDATE\s+\S+\s+SET"
+                        r"|(TRY_)?REFLECT\s*\(|JAVA_METHOD\s*\()", re.I)
+# A table name of a data source, which would read any path.
+_PATH = re.compile(r"\b(CSV|JSON|PARQUET|ORC|TEXT|XML|AVRO|BINARYFILE|DELTA)\s*\.\s*`", re.I)
 
 
 def check_readonly(sql: str) -> str:
     """Return the statement when it is one read-only SELECT/WITH query, else raise ValueError."""
-    text = re.sub(r"--[^\n]*|/\*.*?\*/", " ", sql, flags=re.S).strip()
-    text = text.rstrip(";").strip()
-    if not re.match(r"(?i)^(SELECT|WITH)\b", text):
+    text = sql.strip().rstrip(";").strip()
+    bare = _OPAQUE.sub(lambda m: {"-": " ", "/": " "}.get(m[0][0], m[0][0] * 2), text).strip()
+    if not re.match(r"(?i)(SELECT|WITH)\b", bare):
         raise ValueError("only queries starting with SELECT or WITH are accepted")
-    if ";" in text:
+    if ";" in bare:
         raise ValueError("only one statement is accepted")
-    words = set(re.findall(r"[A-Za-z_]+", re.sub(r"'(?:[^']|'')*'", "''", text).upper()))
-    banned = sorted(words & set(WRITE_WORDS))
-    if banned:
-        raise ValueError(f"statement contains write keywords: {', '.join(banned)}")
+    unquoted = _OPAQUE.sub(lambda m: m[0].strip("`") if m[0][0] == "`" and re.fullmatch(r"`\w+`", m[0]) else " ", text)
+    if _FORBIDDEN.search(bare) or _FORBIDDEN.search(unquoted) or _PATH.search(bare):
+        raise ValueError("the statement changes data, calls Java or reads a path")
     return text
 
 
@@ -236,9 +240,12 @@ def list_tables(spark: SparkSession) -> list[str]:
     return sorted(t.name for t in spark.catalog.listTables())
 
 
-def run_readonly(spark: SparkSession, sql: str) -> DataFrame:
-    """Run a checked read-only query over the registered summary tables."""
-    return spark.sql(check_readonly(sql))
+def run_readonly(spark: SparkSession, sql: str, folder: str) -> DataFrame:
+    """Run a checked read-only query over the summary tables published under ``folder``."""
+    found = spark.sql(check_readonly(sql))
+    if outside := [f for f in found.inputFiles() if f"{folder.split(':', 1)[-1].lstrip('/')}/" not in f]:
+        raise ValueError(f"the query reads data that is not published: {outside[0]}")
+    return found
 
 
 EXAMPLE_QUERY = """
@@ -251,5 +258,6 @@ ORDER BY s.value DESC
 
 def readonly_query(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_QUERY) -> DataFrame:
     """Publish the summary tables, then answer a read-only query over them."""
-    publish_tables(context(spark, data_dir))
-    return run_readonly(spark, sql)
+    ctx = context(spark, data_dir)
+    publish_tables(ctx)
+    return run_readonly(spark, sql, ctx.run_dir())

@@ -9,29 +9,32 @@ table are materialised the same way.
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillroll.operators import affinity, ledger as ledger_ops, rfm as rfm_ops
 from tillroll.operators.segments import SegmentModel, customer_segments
 from tillroll.session import work_dir
 from tillroll.sources.tables import read_invoice_lines, read_table
 
-_CONTEXTS: dict[tuple[int, str, float], "LedgerContext"] = {}
+_CONTEXTS: dict[tuple[int, str, str], "LedgerContext"] = {}
 
 
-def _stamp(data_dir: str) -> float:
-    try:
-        return os.path.getmtime(os.path.join(data_dir, "invoice_lines.parquet"))
-    except OSError:
-        return 0.0
+def _stamp(spark: SparkSession, data_dir: str) -> str:
+    """Latest change of the ledger and the segment model, as Spark sees it on any file system."""
+    seen = None
+    for table in ("invoice_lines", "segment_centroids", "feature_scaling"):
+        changed = spark.read.parquet(f"{data_dir}/{table}.parquet").select(
+            F.lit(table).alias("name"), "_metadata.file_path", "_metadata.file_modification_time")
+        seen = changed if seen is None else seen.unionByName(changed)
+    rows = seen.groupBy("name").agg(F.max("file_modification_time"), F.count_distinct("file_path"), F.count("*")).collect()
+    return str(sorted(map(tuple, rows)))
 
 
 def context(spark: SparkSession, data_dir: str) -> "LedgerContext":
     """The cached context of this session for ``data_dir``."""
-    key = (id(spark), os.path.abspath(data_dir), _stamp(data_dir))
+    key = (id(spark), data_dir.rstrip("/"), _stamp(spark, data_dir))
     ctx = _CONTEXTS.get(key)
     if ctx is None:
         ctx = LedgerContext(spark, data_dir)

@@ -134,28 +134,40 @@ CSV_NULL_TOKENS = ["NA", "NULL", "nan", "None", "N/A"]
 def read_invoice_csv(spark: SparkSession, path: str, with_line_no: bool = True) -> DataFrame:
     """Read a raw CSV export (header row, eight source columns) with a fixed schema.
 
-    Numbers are parsed leniently: a cell that is not a number becomes null and
-    the row is kept.  ``line_no`` numbers rows in file order (1-based) with a
-    distributed ``zipWithIndex``: it needs one extra pass but no single-task sort.
+    Numbers are parsed leniently: ``17850.0`` is a whole number, and a cell that is
+    not a number becomes null with the row kept.  Quoted text may hold line breaks, so
+    one file is read by one task; give large exports as several files.  ``line_no``
+    numbers rows in reading order (1-based): a first pass counts the rows of each
+    partition, and only those counts reach the driver.
     """
     header = spark.read.option("header", True).csv(path).columns
     require_columns(header, SOURCE_COLUMNS, path)
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
     raw = (spark.read.schema(text_schema).option("header", True).option("escape", '"')
-           .option("multiLine", False).option("mode", "PERMISSIVE").csv(path))
+           .option("multiLine", True).option("mode", "PERMISSIVE").csv(path))
     cols = []
     for f in SOURCE_FIELDS:
         c = F.col(f.name)
         if f.name != "invoice_date":
             c = F.when(c.isin(CSV_NULL_TOKENS), None).otherwise(c)
-        if not isinstance(f.dataType, T.StringType):
+        if isinstance(f.dataType, T.IntegralType):
+            # whole numbers pass unchanged; others, such as 17850.0, are rounded
+            c = F.coalesce(c.try_cast(f.dataType), F.round(c.try_cast("decimal(38,6)")).try_cast(f.dataType))
+        elif not isinstance(f.dataType, T.StringType):
             c = c.try_cast(f.dataType)
         cols.append(c.alias(f.name))
     typed = raw.select(cols)
     if not with_line_no:
         return typed
-    indexed = typed.rdd.zipWithIndex().map(lambda pair: (pair[1] + 1,) + tuple(pair[0]))
-    return spark.createDataFrame(indexed, INVOICE_LINES_SCHEMA)
+    placed = typed.withColumn("place", F.monotonically_increasing_id())  # partition number, then row within it
+    part = F.shiftright("place", 33).cast("int")
+    before, total = {}, 0
+    for number, n in sorted(map(tuple, placed.groupBy(part).count().collect())):
+        before[number], total = total, total + n
+    offsets = F.lit([before.get(i, 0) for i in range(max(before, default=0) + 1)]).cast("array<bigint>")
+    line_no = F.element_at(offsets, part + 1) + F.col("place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    numbered = placed.withColumn("line_no", line_no)
+    return numbered.select(*(F.col(f.name).cast(f.dataType) for f in INVOICE_LINES_SCHEMA))
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
