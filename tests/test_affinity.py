@@ -5,8 +5,9 @@ import random
 from decimal import Decimal
 
 import numpy as np
+import pytest
 
-from tillroll.operators.affinity import anchor_recommendations, product_neighbors
+from tillroll.operators.affinity import anchor_recommendations, approx_product_neighbors, product_neighbors
 
 
 def _ledger(spark):
@@ -75,19 +76,15 @@ def test_anchor_lookups(spark):
     assert sorted(by[2]) == [1, 2] and len(by[1]) <= 5
 
 
-def test_approximate_neighbors_recall_and_exact_scores(spark, small_dir):
-    """Held-out accuracy: the approximate job finds most exact neighbours and scores them exactly."""
-    from tillroll.operators.affinity import approx_product_neighbors
+@pytest.mark.parametrize("sampled_customers, least_recall", [(2_000, 1.0), (20, 0.9)])
+def test_approximate_neighbors_recall_and_exact_scores(spark, small_dir, sampled_customers, least_recall):
+    """The approximate job finds the exact neighbours, nearly all from few customers too, and scores them exactly."""
     from tillroll.plans.context import context
 
     ledger = context(spark, small_dir).enriched()
     exact = {(r["product"], r["recommended_product"]): r["similarity"] for r in product_neighbors(ledger).collect()}
-    approx = approx_product_neighbors(ledger).collect()
-    found = [(r["product"], r["recommended_product"]) for r in approx]
-    recall = sum(1 for pair in found if pair in exact) / len(exact)
-    assert recall >= 0.6
-    for r in approx:
-        pair = (r["product"], r["recommended_product"])
-        if pair in exact:
-            assert abs(r["similarity"] - exact[pair]) < 1e-9
-        assert 0.0 <= r["similarity"] <= 1.0 and 1 <= r["rank"] <= 5
+    approx = approx_product_neighbors(ledger, sampled_customers=sampled_customers).collect()
+    found = {(r["product"], r["recommended_product"]): r["similarity"] for r in approx}
+    assert len(found.keys() & exact.keys()) >= least_recall * len(exact)
+    assert all(abs(found[pair] - exact[pair]) < 1e-9 for pair in found.keys() & exact.keys())
+    assert all(1 <= r["rank"] <= 5 for r in approx)

@@ -6,8 +6,8 @@ sums are shuffled by product pair and added.  No row is ever emitted per
 (customer, product pair): a task emits at most one partial row per product pair
 it has seen, which is map-side combining of the pair sums.
 
-Approximate job: random projections of the product vectors pick a bounded
-number of candidates per product, which are re-ranked by exact cosine.
+Approximate job: the same sums over a sample of each product's customers pick
+the products that may be among the nearest, which are re-ranked by exact cosine.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.money import MONEY
 from tillroll.functions.text import clean_upper
+from tillroll.operators.ordered import global_rank
 from tillroll.session import ship_package
 
 MIN_CUSTOMERS = 5
@@ -152,22 +153,28 @@ def rank_neighbors(pairs: DataFrame, top_k: int = TOP_K) -> DataFrame:
                     F.col("similarity").cast("double"), F.col("shared_customers").cast("bigint")))
 
 
-def product_neighbors(ledger: DataFrame, top_k: int = TOP_K, min_customers: int = MIN_CUSTOMERS) -> DataFrame:
-    """Top ``top_k`` most similar products per supported product, with shared-customer counts."""
-    inter = interactions(ledger, min_customers).persist()
+def _product_norms(inter: DataFrame) -> DataFrame:
+    """(pid, product, norm, customers); fails loudly if two product names ever shared a hash."""
     norms = inter.groupBy("pid").agg(
         F.min("product").alias("product"), F.max("product").alias("_other"),
-        F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    # fail loudly if two product names ever shared a hash
-    norms = norms.select("pid", "norm", F.when(F.col("product") == F.col("_other"), F.col("product"))
-                         .otherwise(F.raise_error(F.lit("product hash collision"))).alias("product"))
-    pairs = product_pairs(inter)
+        F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"), F.count(F.lit(1)).alias("customers"))
+    return norms.select("pid", "norm", "customers", F.when(F.col("product") == F.col("_other"), F.col("product"))
+                        .otherwise(F.raise_error(F.lit("product hash collision"))).alias("product"))
+
+
+def _similarities(pairs: DataFrame, norms: DataFrame) -> DataFrame:
+    """Product names, co-buyers and cosine of each (p1, p2, dot, shared) row."""
     n1, n2 = norms.alias("n1"), norms.alias("n2")
-    sims = (pairs.join(n1, pairs.p1 == F.col("n1.pid")).join(n2, pairs.p2 == F.col("n2.pid"))
+    return (pairs.join(n1, pairs.p1 == F.col("n1.pid")).join(n2, pairs.p2 == F.col("n2.pid"))
             .select(F.col("n1.product").alias("p1"), F.col("n2.product").alias("p2"), "shared",
                     F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("dot") / (F.col("n1.norm") * F.col("n2.norm"))))
                     .alias("similarity")))
-    return rank_neighbors(sims, top_k)
+
+
+def product_neighbors(ledger: DataFrame, top_k: int = TOP_K, min_customers: int = MIN_CUSTOMERS) -> DataFrame:
+    """Top ``top_k`` most similar products per supported product, with shared-customer counts."""
+    inter = interactions(ledger, min_customers).persist()
+    return rank_neighbors(_similarities(product_pairs(inter), _product_norms(inter)), top_k)
 
 
 def product_catalog(ledger: DataFrame, min_customers: int = MIN_CUSTOMERS) -> DataFrame:
@@ -194,7 +201,8 @@ def anchor_recommendations(requests: DataFrame, neighbors: DataFrame, default_li
 def selectable_products(neighbors: DataFrame) -> DataFrame:
     """Products with recommendations, numbered in code-point order (one row per catalogue product)."""
     prods = neighbors.select("product").distinct()
-    return prods.withColumn("sort_order", F.row_number().over(Window.orderBy("product")).cast("int"))
+    ranked = global_rank(prods, [F.col("product").asc()], rank_col="sort_order")
+    return ranked.withColumn("sort_order", F.col("sort_order").cast("int"))
 
 
 def anchor_product_neighbors(ledger: DataFrame, neighbors: DataFrame) -> DataFrame:
@@ -210,176 +218,49 @@ def anchor_product_neighbors(ledger: DataFrame, neighbors: DataFrame) -> DataFra
 
 # ---------------------------------------------------------------- approximate
 
-SIGNATURE_BITS = 256
-# Products whose embeddings (1 KB each as float32) may be broadcast for the exhaustive search.
-MAX_BROADCAST_PRODUCTS = 250_000
-BANDS = 16
-CANDIDATES_PER_BAND = 10
-# Candidates per product kept from the signature search and re-ranked by exact cosine.
-RERANK_CANDIDATES = 50
-_WORDS = SIGNATURE_BITS // 64
+# Customers per product, on average, from which similarities are estimated; products with fewer keep all.
+SAMPLED_CUSTOMERS = 2_000
+# Standard errors by which an estimate may be off before a neighbour is missed.
+ESTIMATE_MARGIN = 2.0
+_DRAWS = 1 << 30
 
 
-def _hyperplane_signs(keys: np.ndarray) -> np.ndarray:
-    """(len(keys), SIGNATURE_BITS) array of +-1: the hyperplane coordinates of each customer.
+def neighbor_candidates(inter: DataFrame, norms: DataFrame, top_k: int, sampled_customers: int) -> DataFrame:
+    """(p1 < p2 product hashes) that may be among the ``top_k`` nearest of one of the two.
 
-    Drawn from hashes of the customer key, so no random matrix is stored and
-    every task draws the same planes.
-    """
-    import xxhash
-
-    out = np.empty((len(keys), SIGNATURE_BITS), dtype="float64")
-    for w in range(_WORDS):
-        h = np.array([xxhash.xxh64_intdigest(str(k), seed=w) for k in keys], dtype=np.uint64)
-        bits = (h[:, None] >> np.arange(64, dtype=np.uint64)[None, :]) & np.uint64(1)
-        out[:, w * 64:(w + 1) * 64] = bits.astype("float64") * 2.0 - 1.0
-    return out
-
-
-def _projection_partials(batches):
-    """Per task: each product's projections on the hyperplanes, summed over the task's customers."""
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        proj = _hyperplane_signs(pdf["customer_key"].to_numpy(dtype=object)) * pdf["w"].to_numpy("float64")[:, None]
-        frame = pd.DataFrame(proj, columns=[f"v{i}" for i in range(SIGNATURE_BITS)])
-        frame.insert(0, "product", pdf["product"].to_numpy(dtype=object))
-        yield frame.groupby("product", as_index=False).sum()
-
-
-def _pack_signatures(batches):
-    """Sign bits of the summed projections packed into 64-bit words."""
-    cols = [f"v{i}" for i in range(SIGNATURE_BITS)]
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        bits = (pdf[cols].to_numpy("float64") > 0).astype(np.uint8)
-        words = np.ascontiguousarray(np.packbits(np.ascontiguousarray(bits), axis=1, bitorder="little")).view("<i8")
-        out = pd.DataFrame(words, columns=[f"s{w}" for w in range(_WORDS)])
-        out.insert(0, "product", pdf["product"].to_numpy(dtype=object))
-        yield out
-
-
-def embeddings(ledger: DataFrame, min_customers: int = MIN_CUSTOMERS) -> DataFrame:
-    """(product, v0..v255): random projection of each supported product's customer-weight vector.
-
-    Inner products of the projections estimate inner products of the weight
-    vectors (Johnson-Lindenstrauss); each task adds its customers' share and the
-    per-product sums are combined map-side.
+    A customer's draw is the same for every product, so a pair of products sees the sample of the one with
+    the lower rate, and its sums are scaled up by that rate.  A partner stays a candidate while the upper end
+    of its estimate reaches the lower end of the ``top_k``-th; how many that are depends on the data alone.
     """
-    inter = interactions(ledger, min_customers)
-    ship_package(inter.sparkSession)
-    schema = "product string, " + ", ".join(f"v{i} double" for i in range(SIGNATURE_BITS))
-    partial = inter.select("product", "customer_key", "w").mapInPandas(_projection_partials, schema)
-    return partial.groupBy("product").agg(*[F.sum(f"v{i}").alias(f"v{i}") for i in range(SIGNATURE_BITS)])
-
-
-def signatures(emb: DataFrame) -> DataFrame:
-    """(product, s0..s3): sign bits of the projections (random-hyperplane signature)."""
-    return emb.mapInPandas(_pack_signatures, "product string, " + ", ".join(f"s{w} long" for w in range(_WORDS)))
-
-
-def projection_candidates(emb: DataFrame, per_product: int) -> DataFrame:
-    """(product, recommended_product): each product's nearest projections by cosine.
-
-    Up to ``MAX_BROADCAST_PRODUCTS`` products the normalised projection table
-    (float32, size checked first) is broadcast and each task compares its own
-    products with all of them in blocks; only the kept candidates leave the
-    task.  Wider catalogues use banded sign-bit buckets with a bounded number
-    of candidates per product and band.
-    """
-    n_products = emb.count()
-    if n_products > MAX_BROADCAST_PRODUCTS:
-        return _banded_candidates(signatures(emb), per_product).select("product", "recommended_product")
-    spark = emb.sparkSession
-    cols = [f"v{i}" for i in range(SIGNATURE_BITS)]
-    table = emb.toPandas()
-    names = table["product"].to_numpy(dtype=object)
-    mat = table[cols].to_numpy("float64")
-    mat = (mat / np.maximum(np.linalg.norm(mat, axis=1, keepdims=True), 1e-300)).astype("float32")
-    shared = spark.sparkContext.broadcast((names, mat))
-
-    def search(batches):
-        all_names, all_mat = shared.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            mine = pdf[cols].to_numpy("float64")
-            mine = (mine / np.maximum(np.linalg.norm(mine, axis=1, keepdims=True), 1e-300)).astype("float32")
-            mine_names = pdf["product"].to_numpy(dtype=object)
-            out_p, out_r = [], []
-            for lo in range(0, len(pdf), 256):
-                sims = mine[lo:lo + 256] @ all_mat.T
-                for i in range(sims.shape[0]):
-                    name = mine_names[lo + i]
-                    s_i = -sims[i].astype("float64")
-                    s_i[all_names == name] = np.inf
-                    keep = np.argsort(s_i, kind="stable")[:per_product]
-                    keep = keep[np.isfinite(s_i[keep])]
-                    out_p.extend([name] * len(keep))
-                    out_r.extend(all_names[keep])
-            yield pd.DataFrame({"product": out_p, "recommended_product": out_r})
-
-    return emb.mapInPandas(search, "product string, recommended_product string")
+    rates = norms.select("pid", "norm", F.least(F.lit(1.0), F.lit(float(sampled_customers)) / F.col("customers")).alias("rate"))
+    draw = F.pmod(F.xxhash64("customer_key"), F.lit(_DRAWS)) / F.lit(float(_DRAWS))
+    pairs = product_pairs(inter.join(rates, "pid").where(draw < F.col("rate")))
+    one, other = (rates.toDF(f"p{i}", f"norm{i}", f"rate{i}") for i in (1, 2))
+    rate = F.least("rate1", "rate2")
+    cosine = F.col("dot") / (rate * F.col("norm1") * F.col("norm2"))
+    error = ESTIMATE_MARGIN * cosine * F.sqrt((1 - rate) / F.col("shared")) + 10.0 ** -SIMILARITY_DIGITS
+    found = pairs.join(one, "p1").join(other, "p2").select(
+        "p1", "p2", (cosine - error).alias("low"), (cosine + error).alias("high"))
+    both = found.select(F.col("p1").alias("pid"), "*").unionByName(found.select(F.col("p2").alias("pid"), "*"))
+    order = Window.partitionBy("pid").orderBy(F.col("low").desc())
+    bar = (both.select("pid", "low").withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= top_k)
+           .groupBy("pid").agg(F.min("low").alias("bar")))
+    return both.join(bar, "pid").where(F.col("high") >= F.col("bar")).select("p1", "p2").distinct()
 
 
 def approx_product_neighbors(ledger: DataFrame, top_k: int = TOP_K, min_customers: int = MIN_CUSTOMERS,
-                             candidates: int = RERANK_CANDIDATES) -> DataFrame:
-    """Approximate cosine top-k: random-projection candidates re-ranked by exact cosine.
-
-    256-dimensional random projections pick ``candidates`` near products per
-    product; their exact cosine and shared-customer counts come from joining
-    the candidate pairs with the (product, customer) weights, so the work is
-    linear in the interactions times ``candidates`` and no product x product
-    matrix over customers is built.  A true neighbour is missed only when its
-    projection is not among the candidates.
+                             sampled_customers: int = SAMPLED_CUSTOMERS) -> DataFrame:
+    """Approximate cosine top-k: candidates from a sample of customers, re-ranked by exact cosine.
+
+    The pair sums, which dominate the exact job, run over ``sampled_customers`` customers per product however
+    many there are.  Similarities and shared customers of the result are exact; a neighbour is missed only
+    if its estimate was off by more than ``ESTIMATE_MARGIN`` standard errors or no sampled customer bought both.
     """
     inter = interactions(ledger, min_customers).persist()
-    emb = embeddings(ledger, min_customers).persist()
-    cand = projection_candidates(emb, candidates)
-    a = inter.select(F.col("product").alias("p1"), "customer_key", F.col("w").alias("w1"))
-    b = inter.select(F.col("product").alias("p2"), "customer_key", F.col("w").alias("w2"))
-    pairs = cand.select(F.col("product").alias("p1"), F.col("recommended_product").alias("p2"))
-    dots = (pairs.join(a, "p1").join(b, ["p2", "customer_key"])
-            .groupBy("p1", "p2").agg(F.sum(F.col("w1") * F.col("w2")).alias("dot"),
-                                     F.count(F.lit(1)).alias("shared")))
-    norms = inter.groupBy("product").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    n1, n2 = norms.alias("n1"), norms.alias("n2")
-    sims = (dots.join(n1, dots.p1 == F.col("n1.product")).join(n2, dots.p2 == F.col("n2.product"))
-            .select("p1", "p2", "shared",
-                    F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("dot") / (F.col("n1.norm") * F.col("n2.norm"))))
-                    .alias("similarity")))
-    order = Window.partitionBy("p1").orderBy(F.round("similarity", SIMILARITY_DIGITS).desc(), F.col("p2").asc())
-    return (sims.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_k)
-            .select(F.col("p1").alias("product"), F.col("rank").cast("int"), F.col("p2").alias("recommended_product"),
-                    F.col("similarity").cast("double"), F.col("shared").cast("bigint").alias("shared_customers")))
-
-
-def _banded_candidates(sig: DataFrame, per_product: int, bands: int = BANDS,
-                       candidates: int = CANDIDATES_PER_BAND) -> DataFrame:
-    """Candidates sharing a band of signature bits, at most ``candidates`` per product and band."""
-    width = SIGNATURE_BITS // bands
-    per_word = 64 // width
-    banded = sig.select("product", *[f"s{w}" for w in range(_WORDS)],
-                        F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"))
-    words = "array(" + ", ".join(f"s{w}" for w in range(_WORDS)) + ")"
-    banded = banded.withColumn("bucket", F.expr(
-        f"shiftrightunsigned(element_at({words}, cast(band div {per_word} as int) + 1), "
-        f"cast((band % {per_word}) * {width} as int)) & {(1 << width) - 1}"))
-    order = Window.partitionBy("band", "bucket").orderBy("product")
-    links = [banded.select("product", *[f"s{w}" for w in range(_WORDS)],
-                           *[F.lead(f"s{w}", step).over(order).alias(f"o{w}") for w in range(_WORDS)],
-                           F.lead("product", step).over(order).alias("other"))
-             for step in range(1, candidates + 1)]
-    cand = links[0]
-    for more in links[1:]:
-        cand = cand.unionByName(more)
-    cand = cand.where(F.col("other").isNotNull())
-    ham = sum(F.bit_count(F.col(f"s{w}").bitwiseXOR(F.col(f"o{w}"))) for w in range(_WORDS))
-    pairs = cand.select(F.least("product", "other").alias("p1"), F.greatest("product", "other").alias("p2"),
-                        ham.alias("hamming")).distinct()
-    both = pairs.select(F.col("p1").alias("product"), F.col("p2").alias("recommended_product"), "hamming") \
-        .unionByName(pairs.select(F.col("p2").alias("product"), F.col("p1").alias("recommended_product"), "hamming"))
-    order2 = Window.partitionBy("product").orderBy(F.col("hamming"), F.col("recommended_product"))
-    return (both.withColumn("_r", F.row_number().over(order2)).where(F.col("_r") <= per_product)
-            .select("product", "recommended_product", F.col("hamming").cast("int")))
+    norms = _product_norms(inter).persist()
+    pairs = neighbor_candidates(inter, norms, top_k, sampled_customers)
+    a = inter.select(F.col("pid").alias("p1"), "customer_key", F.col("w").alias("w1"))
+    b = inter.select(F.col("pid").alias("p2"), "customer_key", F.col("w").alias("w2"))
+    dots = (pairs.join(a, "p1").join(b, ["p2", "customer_key"]).groupBy("p1", "p2")
+            .agg(F.sum(F.col("w1") * F.col("w2")).alias("dot"), F.count(F.lit(1)).alias("shared")))
+    return rank_neighbors(_similarities(dots, norms), top_k)

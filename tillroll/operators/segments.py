@@ -136,12 +136,12 @@ def _assign(features: DataFrame, centers: list[list[float]]) -> DataFrame:
 
 
 def fit_kmeans(features: DataFrame, k: int, seeds: tuple[int, ...] = (42, 7, 2024),
-               max_iter: int = 100, polish_iter: int = 30) -> tuple[list[list[float]], float]:
+               max_iter: int = 100, polish_iter: int = 1000) -> tuple[list[list[float]], float]:
     """Best-of-seeds K-Means on f0..f2 with Spark ML, then Lloyd steps to a fixed point.
 
     The polishing steps make every point nearest to the mean of its own cluster,
     which Spark's tolerance-based stop does not guarantee.  Each step is one
-    distributed aggregate returning k rows.
+    distributed aggregate returning k rows; a fit that does not settle is an error.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -168,6 +168,8 @@ def fit_kmeans(features: DataFrame, k: int, seeds: tuple[int, ...] = (42, 7, 202
             centers = new
             break
         centers = new
+    else:
+        raise RuntimeError(f"cluster means still move after {polish_iter} steps")
     inertia = float(_assign(features, centers).select(
         F.sum(F.least(*[sum((F.col(f"f{i}") - F.lit(c[i])) ** 2 for i in range(3)) for c in centers]))).first()[0] or 0.0)
     return centers, inertia
@@ -245,8 +247,8 @@ def fit_segments(rfm: DataFrame, k: int = 4, seeds: tuple[int, ...] = (42, 7, 20
 
 # ---------------------------------------------------------------- silhouette
 
-GRID_STEP = 0.05
-MAX_GRID_CELLS = 20_000
+# Cell edge in standard deviations of the log-scaled features, the same for any number of customers.
+GRID_STEP = 0.1
 
 
 def euclidean_silhouette(assigned: DataFrame, k: int, step: float = GRID_STEP) -> float:
@@ -257,8 +259,7 @@ def euclidean_silhouette(assigned: DataFrame, k: int, step: float = GRID_STEP) -
     bounded by the grid, not by the number of customers.  Each cell's mean
     distance to every cluster is computed by a pandas task against the
     broadcast summary, so the per-point distances are off by at most the cell
-    diagonal.  When the summary is larger than ``MAX_GRID_CELLS``, the grid is
-    coarsened until it fits.
+    diagonal.
     """
     import numpy as np
     import pandas as pd
@@ -267,13 +268,8 @@ def euclidean_silhouette(assigned: DataFrame, k: int, step: float = GRID_STEP) -
 
     spark = assigned.sparkSession
     ship_package(spark)
-    while True:
-        cells = (assigned.groupBy("cluster", *[F.floor(F.col(f"f{i}") / step).alias(f"g{i}") for i in range(3)])
-                 .agg(F.count(F.lit(1)).alias("n"), *[F.avg(f"f{i}").alias(f"f{i}") for i in range(3)]))
-        n_cells = cells.count()
-        if n_cells <= MAX_GRID_CELLS:
-            break
-        step *= 2
+    cells = (assigned.groupBy("cluster", *[F.floor(F.col(f"f{i}") / step).alias(f"g{i}") for i in range(3)])
+             .agg(F.count(F.lit(1)).alias("n"), *[F.avg(f"f{i}").alias(f"f{i}") for i in range(3)]))
     summary = cells.select("cluster", "n", "f0", "f1", "f2").toPandas()
     sizes = summary.groupby("cluster")["n"].sum().to_dict()
     if len(sizes) < 2:

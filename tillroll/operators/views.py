@@ -10,8 +10,6 @@ their end are rejected.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +17,7 @@ from tillroll.functions.dates import day_number
 from tillroll.functions.money import MONEY, exact_ratio, ratio_double, rounded, zero
 from tillroll.operators.ordered import first_n_per_group, global_rank
 from tillroll.operators.reports import AT_RISK
-
-log = logging.getLogger(__name__)
+from tillroll.session import work_dir
 
 EXPORT_ROW_LIMIT = 100_000
 PREVIEW_ROWS = 1_000
@@ -83,13 +80,6 @@ def rejected_views(views: DataFrame) -> DataFrame:
     return views.where(F.col("start_date") > F.col("end_date")).select("view_id", "start_date", "end_date")
 
 
-def log_rejected(views: DataFrame, limit: int = 1000) -> list[int]:
-    ids = [r["view_id"] for r in rejected_views(views).orderBy("view_id").limit(limit).collect()]
-    if ids:
-        log.warning("rejected saved filters (start after end): %s", ids)
-    return ids
-
-
 def view_days(views: DataFrame, ledger: DataFrame) -> DataFrame:
     """(view_id, purchase_date, markets, segments) for each day of each accepted view inside the data span."""
     span = ledger.where(F.col("purchase_date").isNotNull())
@@ -274,38 +264,38 @@ def product_quadrants(ledger: DataFrame, n: int = QUADRANT_TOP) -> DataFrame:
                          F.col("customers").cast("bigint"), role.alias("role"))
 
 
-def exact_quantiles(values: DataFrame, col: str, probs: list[float],
-                    extra: dict[str, Column] | None = None) -> DataFrame:
-    """One row with q_<i> = linear-interpolated quantile at 1 + p (n - 1) of ascending ``col``.
+def exact_quantiles(values: DataFrame, col: str, probs: list[float]) -> DataFrame:
+    """One row with q<i> = linear-interpolated quantile at 1 + p (n - 1) of ascending ``col``.
 
-    Ranking is the distributed ``global_rank``; only the few needed ranks are
-    picked out by a global aggregate.  ``extra`` aggregates over ``_v`` (the
-    value as double) are computed in the same pass.
+    Rows are counted per distinct value first, so a value that very many rows share is one row of the
+    distributed ``global_rank``; only the few needed positions are picked out by a global aggregate.
     """
-    ranked = global_rank(values.select(F.col(col).cast("double").alias("_v")), [F.col("_v").asc()], rank_col="_r")
+    counts = values.groupBy(F.col(col).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = global_rank(counts, [F.col("_v").asc()], value_col="_n", running_col="_to")
     n = values.select(F.count(F.lit(1))).scalar()
     picks = []
     for i, p in enumerate(probs):
         pos = F.lit(1.0) + F.lit(p) * (n - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        picks += [F.max(F.when(F.col("_r") == lo, F.col("_v"))).alias(f"lo{i}"),
-                  F.max(F.when(F.col("_r") == hi, F.col("_v"))).alias(f"hi{i}"),
-                  F.first(pos - lo).alias(f"fr{i}")]
-    extra = extra or {}
-    row = ranked.agg(*picks, *[c.alias(name) for name, c in extra.items()])
-    extra_names = list(extra)
-    return row.select(*[(F.col(f"lo{i}") + (F.col(f"hi{i}") - F.col(f"lo{i}")) * F.col(f"fr{i}")).alias(f"q{i}")
-                        for i in range(len(probs))], *extra_names)
+        for name, at in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            here = (F.col("_to") - F.col("_n") < at) & (at <= F.col("_to"))
+            picks.append(F.max(F.when(here, F.col("_v"))).alias(f"{name}{i}"))
+        picks.append(F.first(pos - F.floor(pos)).alias(f"fr{i}"))
+    return ranked.agg(*picks).select(*[
+        (F.col(f"lo{i}") + (F.col(f"hi{i}") - F.col(f"lo{i}")) * F.col(f"fr{i}")).alias(f"q{i}") for i in range(len(probs))])
 
 
 BASKET_PROBS = [0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
 
 
 def invoice_baskets(ledger: DataFrame) -> DataFrame:
-    """Ready lines per invoice (a null invoice_no is one basket): value, units and distinct products."""
+    """Ready lines per invoice (a null invoice_no is one basket): value, units and distinct products.
+
+    Checkpointed, as every measure reads the baskets several times.
+    """
+    work_dir(ledger.sparkSession)  # checkpoints go to the session's shared folder
     return ledger.where(F.col("ready")).groupBy("invoice_no").agg(
         F.sum("gross").cast("double").alias("value"), F.sum("quantity").cast("double").alias("units"),
-        F.count_distinct("description_clean").cast("double").alias("products"))
+        F.count_distinct("description_clean").cast("double").alias("products")).checkpoint()
 
 
 def basket_distribution(ledger: DataFrame) -> DataFrame:
@@ -313,13 +303,15 @@ def basket_distribution(ledger: DataFrame) -> DataFrame:
     out = None
     names = ["p25", "p50", "p75", "p90", "p95", "p99"]
     for measure in ["value", "units", "products"]:
-        v = F.col("_v")
-        row = exact_quantiles(baskets, measure, BASKET_PROBS, extra={
-            "count": F.count(F.lit(1)), "mean": F.avg(v), "std": F.stddev_samp(v), "min": F.min(v), "max": F.max(v)})
-        row = row.select(F.lit(measure).alias("measure"), F.col("count").cast("bigint"),
-                         *[F.round(F.col(c), 2).alias(c) for c in ["mean", "std", "min"]],
-                         *[F.round(F.col(f"q{i}"), 2).alias(nm) for i, nm in enumerate(names)],
-                         F.round(F.col("max"), 2).alias("max"))
+        v = F.col(measure)
+        whole = baskets.select(F.struct(
+            F.count(F.lit(1)).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+            F.min(v).alias("min"), F.max(v).alias("max"))).scalar()
+        row = exact_quantiles(baskets, measure, BASKET_PROBS).withColumn("whole", whole).select(
+            F.lit(measure).alias("measure"), F.col("whole.count").cast("bigint").alias("count"),
+            *[F.round(F.col(f"whole.{c}"), 2).alias(c) for c in ["mean", "std", "min"]],
+            *[F.round(F.col(f"q{i}"), 2).alias(nm) for i, nm in enumerate(names)],
+            F.round(F.col("whole.max"), 2).alias("max"))
         out = row if out is None else out.unionByName(row)
     return out
 

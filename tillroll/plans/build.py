@@ -3,17 +3,21 @@ the published analysis catalogue, with their file sinks."""
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import ledger as ledger_ops
-from tillroll.operators import quality, reports
+from tillroll.operators import quality, reports, views
 from tillroll.operators.segments import SegmentModel, euclidean_silhouette, fit_segments, k_sweep, \
     standardised_features, _assign
 from tillroll.plans.context import LedgerContext, context
 
+log = logging.getLogger(__name__)
+
+
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write zstd Parquet (replacing an earlier version) and return the table read back."""
     df.write.mode("overwrite").option("compression", "zstd").parquet(path)
@@ -72,6 +76,28 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.drop("treatment")
 
 
+# ------------------------------------------------------------------ saved filters
+
+def saved_filters(ctx: LedgerContext) -> DataFrame:
+    """The table of saved filters; those that start after their end are listed in ``outputs/rejected_filters``."""
+    filters = ctx.table("view_filters")
+    path = f"{ctx.run_dir()}/outputs/rejected_filters"
+    if rejected := write_parquet(views.rejected_views(filters), path).count():
+        log.warning("%d saved filters start after their end, see %s", rejected, path)
+    return filters
+
+
+def filtered_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger lines of every saved filter, also written as one CSV file per filter (``view_id=<id>/``)."""
+    ctx = context(spark, data_dir)
+    out = f"{ctx.run_dir()}/outputs/filtered_export"
+    lines = write_parquet(views.filtered_export(saved_filters(ctx), ctx.ledger()), out + "_parquet")
+    # a filter exports a limited number of lines, so one task can write its file
+    files = lines.repartition("view_id").write.mode("overwrite").partitionBy("view_id")
+    files.option("header", True).csv(out + "_csv")
+    return lines
+
+
 # ------------------------------------------------------------------ segmentation
 
 class Fit:

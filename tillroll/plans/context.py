@@ -92,7 +92,11 @@ class LedgerContext:
         Not stored separately: it is the stored ledger joined with the (much
         smaller, stored) customer table on customer_key.
         """
-        return ledger_ops.tag_segments(self.enriched(), self.rfm_segments().select("customer_key", "segment"))
+        return self.tagged(self.enriched())
+
+    def tagged(self, lines: DataFrame) -> DataFrame:
+        """Enriched ledger lines with their customer's segment."""
+        return ledger_ops.tag_segments(lines, self.rfm_segments().select("customer_key", "segment"))
 
     def neighbors(self) -> DataFrame:
         return self._stored("product_neighbors", lambda: affinity.product_neighbors(self.enriched()))

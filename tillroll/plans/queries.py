@@ -14,9 +14,9 @@ from tillroll.operators import affinity, approx, ledger as ledger_ops, reports,
 from tillroll.operators.segments import score_requests as score_probe_rows
 from tillroll.plans.context import context
 from tillroll.plans.build import (
-    build_ledger, build_rfm_table, build_summary, business_findings, dataset_profile, fit_customer_segments,
-    output_contract_checks, product_catalog, product_neighbors, publish_summary_tables, quality_report,
-    readonly_query, segment_k_sweep,
+    build_ledger, build_rfm_table, build_summary, business_findings, dataset_profile, filtered_export,
+    fit_customer_segments, output_contract_checks, product_catalog, product_neighbors, publish_summary_tables,
+    quality_report, readonly_query, saved_filters, segment_k_sweep,
 )
 from tillroll.plans.streams import (
     ingest_invoice_feed, merge_feed_into_customers, segment_migration, stream_batch_quality,
@@ -139,30 +139,16 @@ def cadence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ dashboard views
 
-
-
-
-def _views(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx = context(spark, data_dir)
-    filters = ctx.table("view_filters")
-    views.log_rejected(filters)
-    return filters
-
-
 def view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.view_kpis(_views(spark, data_dir), context(spark, data_dir).ledger())
+    return views.view_kpis(saved_filters(context(spark, data_dir)), context(spark, data_dir).ledger())
 
 
 def view_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.view_monthly_trend(_views(spark, data_dir), context(spark, data_dir).ledger())
+    return views.view_monthly_trend(saved_filters(context(spark, data_dir)), context(spark, data_dir).ledger())
 
 
 def market_segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.market_segment_share(_views(spark, data_dir), context(spark, data_dir).rfm_segments())
-
-
-def filtered_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.filtered_export(_views(spark, data_dir), context(spark, data_dir).ledger())
+    return views.market_segment_share(saved_filters(context(spark, data_dir)), context(spark, data_dir).rfm_segments())
 
 
 def market_map_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +176,8 @@ def filter_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.ledger_preview(context(spark, data_dir).ledger())
+    ctx = context(spark, data_dir)
+    return views.ledger_preview(ctx.tagged(ctx.enriched().orderBy("line_no").limit(views.PREVIEW_ROWS)))
 
 
 approx_market_customers = _on_ledger(approx.approx_market_customers)
