@@ -15,7 +15,10 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, functions as F
 
+from tillroll.llm.textcols import mix
+
 SENT = "part int, settled boolean, hashes binary, docs binary, positions binary, known binary"
+HOMEWARD = "part int, docs binary, positions binary"
 FOUND = "doc_id long, positions binary"
 
 
@@ -70,24 +73,46 @@ def joined(column: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(x.as_py() for x in column), kind)
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    got: list[tuple[np.ndarray, ...]] = []
-    for batch in batches:
-        settled = batch.filter(batch.column("settled"))
-        yield from by_document(joined(settled.column("docs"), np.int64), joined(settled.column("positions"), np.int32))
-        got.append(tuple(joined(batch.filter(pa.compute.invert(batch.column("settled"))).column(c), t) for c, t in (
-            ("hashes", np.uint64), ("docs", np.int64), ("positions", np.int32), ("known", np.bool_))))
+def _homeward(docs: np.ndarray, positions: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """Places packed by the part that gathers their documents, so rows do not grow with documents times parts."""
+    if len(docs):
+        home = (mix(docs.astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(home, kind="stable")
+        first, length = runs(home[order])
+        rows = [order[a:a + n] for a, n in zip(first.tolist(), length.tolist())]
+        yield pa.record_batch({"part": pa.array(home[order[first]]),
+                               "docs": pa.array([_blob(docs[row]) for row in rows], pa.binary()),
+                               "positions": pa.array([_blob(positions[row]) for row in rows], pa.binary())})
+
+
+def _meet(parts: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        got: list[tuple[np.ndarray, ...]] = []
+        for batch in batches:
+            settled = batch.filter(batch.column("settled"))
+            yield from _homeward(joined(settled.column("docs"), np.int64), joined(settled.column("positions"), np.int32), parts)
+            got.append(tuple(joined(batch.filter(pa.compute.invert(batch.column("settled"))).column(c), t) for c, t in (
+                ("hashes", np.uint64), ("docs", np.int64), ("positions", np.int32), ("known", np.bool_))))
+        if got:
+            hashes, docs, positions, known = map(np.concatenate, zip(*got))
+            order = np.argsort(hashes)
+            length = runs(hashes[order])[1]
+            found = order[np.repeat(length > 1, length)]
+            # those known to repeat were settled where they came from
+            found = found[~known[found]]
+            yield from _homeward(docs[found], positions[found], parts)
+    return run
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    got = [(joined(batch.column("docs"), np.int64), joined(batch.column("positions"), np.int32)) for batch in batches]
     if got:
-        hashes, docs, positions, known = map(np.concatenate, zip(*got))
-        order = np.argsort(hashes)
-        length = runs(hashes[order])[1]
-        found = order[np.repeat(length > 1, length)]
-        # those known to repeat were settled where they came from
-        found = found[~known[found]]
-        yield from by_document(docs[found], positions[found])
+        yield from by_document(*map(np.concatenate, zip(*got)))
 
 
 def repeated(sent: DataFrame) -> DataFrame:
     """Places of all hashes that occur at two places or more, one row per document (``doc_id``, ``positions``)."""
-    found = sent.repartitionById(parts_of(sent), F.col("part")).mapInArrow(_meet, FOUND)
-    return found.groupBy("doc_id").agg(F.collect_list("positions").alias("positions"))
+    parts = parts_of(sent)
+    found = sent.repartitionById(parts, F.col("part")).mapInArrow(_meet(parts), HOMEWARD)
+    found = found.repartitionById(parts, F.col("part")).mapInArrow(_gather, FOUND)
+    return found.select("doc_id", F.array("positions").alias("positions"))
