@@ -33,7 +33,7 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(keys)))
 
 
-def _blob(values: np.ndarray) -> bytes:
+def packed(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values).tobytes()
 
 
@@ -49,9 +49,9 @@ def send(hashes: np.ndarray, docs: np.ndarray, positions: np.ndarray, parts: int
     rows = []
     for a, n in zip(at.tolist(), count.tolist()):
         own = first[by_part[a:a + n]]
-        rows.append((int(part[by_part[a]]), False, _blob(hashes[own]), _blob(docs[own]), _blob(positions[own]), _blob(again[own])))
+        rows.append((int(part[by_part[a]]), False, packed(hashes[own]), packed(docs[own]), packed(positions[own]), packed(again[own])))
     if again.any():
-        rows.append((int(part[0]), True, b"", _blob(docs[again]), _blob(positions[again]), b""))
+        rows.append((int(part[0]), True, b"", packed(docs[again]), packed(positions[again]), b""))
     if rows:
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (
             pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary(), pa.binary()))],
@@ -65,7 +65,7 @@ def by_document(docs: np.ndarray, positions: np.ndarray) -> Iterator[pa.RecordBa
         docs, positions = docs[order], positions[order]
         first, length = runs(docs)
         yield pa.record_batch({"doc_id": pa.array(docs[first]), "positions": pa.array(
-            [_blob(positions[a:a + n]) for a, n in zip(first.tolist(), length.tolist())], pa.binary())})
+            [packed(positions[a:a + n]) for a, n in zip(first.tolist(), length.tolist())], pa.binary())})
 
 
 def joined(column: pa.Array, kind: type) -> np.ndarray:
@@ -73,16 +73,21 @@ def joined(column: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(x.as_py() for x in column), kind)
 
 
-def _homeward(docs: np.ndarray, positions: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+def home_of(docs: np.ndarray, parts: int) -> np.ndarray:
+    """The part that gathers a document's places."""
+    return (mix(docs.astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
+
+
+def homeward(docs: np.ndarray, positions: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
     """Places packed by the part that gathers their documents, so rows do not grow with documents times parts."""
     if len(docs):
-        home = (mix(docs.astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
+        home = home_of(docs, parts)
         order = np.argsort(home, kind="stable")
         first, length = runs(home[order])
         rows = [order[a:a + n] for a, n in zip(first.tolist(), length.tolist())]
         yield pa.record_batch({"part": pa.array(home[order[first]]),
-                               "docs": pa.array([_blob(docs[row]) for row in rows], pa.binary()),
-                               "positions": pa.array([_blob(positions[row]) for row in rows], pa.binary())})
+                               "docs": pa.array([packed(docs[row]) for row in rows], pa.binary()),
+                               "positions": pa.array([packed(positions[row]) for row in rows], pa.binary())})
 
 
 def _meet(parts: int):
@@ -90,7 +95,7 @@ def _meet(parts: int):
         got: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             settled = batch.filter(batch.column("settled"))
-            yield from _homeward(joined(settled.column("docs"), np.int64), joined(settled.column("positions"), np.int32), parts)
+            yield from homeward(joined(settled.column("docs"), np.int64), joined(settled.column("positions"), np.int32), parts)
             got.append(tuple(joined(batch.filter(pa.compute.invert(batch.column("settled"))).column(c), t) for c, t in (
                 ("hashes", np.uint64), ("docs", np.int64), ("positions", np.int32), ("known", np.bool_))))
         if got:
@@ -100,7 +105,7 @@ def _meet(parts: int):
             found = order[np.repeat(length > 1, length)]
             # those known to repeat were settled where they came from
             found = found[~known[found]]
-            yield from _homeward(docs[found], positions[found], parts)
+            yield from homeward(docs[found], positions[found], parts)
     return run
 
 
@@ -110,9 +115,13 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from by_document(*map(np.concatenate, zip(*got)))
 
 
+def gathered(places: DataFrame) -> DataFrame:
+    """Places sent home, as one row per document (``doc_id``, ``positions``)."""
+    found = places.repartitionById(parts_of(places), F.col("part")).mapInArrow(_gather, FOUND)
+    return found.select("doc_id", F.array("positions").alias("positions"))
+
+
 def repeated(sent: DataFrame) -> DataFrame:
     """Places of all hashes that occur at two places or more, one row per document (``doc_id``, ``positions``)."""
     parts = parts_of(sent)
-    found = sent.repartitionById(parts, F.col("part")).mapInArrow(_meet(parts), HOMEWARD)
-    found = found.repartitionById(parts, F.col("part")).mapInArrow(_gather, FOUND)
-    return found.select("doc_id", F.array("positions").alias("positions"))
+    return gathered(sent.repartitionById(parts, F.col("part")).mapInArrow(_meet(parts), HOMEWARD))

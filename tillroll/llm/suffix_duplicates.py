@@ -16,7 +16,8 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillroll.llm.occurrences import FOUND, SENT, _blob, by_document, joined, parts_of, repeated, runs, send
+from tillroll.llm.occurrences import (HOMEWARD, SENT, gathered, home_of, homeward, joined, packed, parts_of, repeated, runs,
+                                      send)
 from tillroll.llm.storage import read_columns, stored
 from tillroll.llm.substring_duplicates import least_in_reach, marked
 from tillroll.llm.textcols import byte_values, mix, powers, prefix_hash, slices, span_hash, utf8, window_hash
@@ -25,7 +26,7 @@ from tillroll.llm.textcols import byte_values, mix, powers, prefix_hash, slices,
 ANCHOR = 16
 
 _AROUND = "part int, anchors binary, around binary, docs binary, positions binary"
-_ASKED = "doc_id long, positions binary, covered boolean"
+_SIFTED = f"{HOMEWARD}, covered boolean"
 _CONTEXT = "part int, anchor long, doc_id long, position int, before binary, after binary"
 
 
@@ -71,40 +72,42 @@ def _surroundings(size: int, parts: int):
             around = mix(span_hash(sums, begin, end) + (at - begin).astype(np.uint64))
             docs, positions = batch.column("doc_id").to_numpy()[doc], (at - offsets[doc]).astype(np.int32)
             order, _, covered = _groups(anchor, around, docs)
-            rows = [(int(docs[0] % parts), b"", b"", _blob(docs[order[covered]]), _blob(positions[order[covered]]))]
+            rows = [(int(docs[0] % parts), b"", b"", packed(docs[order[covered]]), packed(positions[order[covered]]))]
             order = order[~covered]
             part = (anchor[order] % np.uint64(parts)).astype(np.int32)
             order = order[np.argsort(part, kind="stable")]
             part = np.sort(part)
             for a, n in zip(*(x.tolist() for x in runs(part))):
                 own = order[a:a + n]
-                rows.append((int(part[a]), *(_blob(x[own]) for x in (anchor, around, docs, positions))))
+                rows.append((int(part[a]), *(packed(x[own]) for x in (anchor, around, docs, positions))))
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary() if i else pa.int32()) for i, x in enumerate(zip(*rows))],
                                              ["part", "anchors", "around", "docs", "positions"])
     return run
 
 
-def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sift(parts: int):
     """Settle what has equal surroundings in a smaller document; ask for the text of the rest if it can match."""
     def out(docs: np.ndarray, positions: np.ndarray, covered: bool) -> Iterator[pa.RecordBatch]:
-        for batch in by_document(docs, positions):
+        for batch in homeward(docs, positions, parts):
             yield batch.append_column("covered", pa.array([covered] * batch.num_rows))
 
-    got = []
-    for batch in batches:
-        passed = pa.compute.equal(pa.compute.binary_length(batch.column("anchors")), 0)
-        settled, batch = batch.filter(passed), batch.filter(pa.compute.invert(passed))
-        yield from out(joined(settled.column("docs"), np.int64), joined(settled.column("positions"), np.int32), True)
-        got.append(tuple(joined(batch.column(c), t) for c, t in (
-            ("anchors", np.uint64), ("around", np.uint64), ("docs", np.int64), ("positions", np.int32))))
-    anchors, around, docs, positions = map(np.concatenate, zip(*got)) if got else [np.zeros(0, np.int64)] * 4
-    if len(anchors):
-        order, new, covered = _groups(anchors, around, docs)
-        # an anchor whose surroundings are all alike has nothing more to compare
-        first, length = runs(anchors[order])
-        asked = np.repeat(np.add.reduceat(new.astype(np.int64), first) > 1, length) & ~covered
-        yield from out(docs[order[covered]], positions[order[covered]], True)
-        yield from out(docs[order[asked]], positions[order[asked]], False)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        got = []
+        for batch in batches:
+            passed = pa.compute.equal(pa.compute.binary_length(batch.column("anchors")), 0)
+            settled, batch = batch.filter(passed), batch.filter(pa.compute.invert(passed))
+            yield from out(joined(settled.column("docs"), np.int64), joined(settled.column("positions"), np.int32), True)
+            got.append(tuple(joined(batch.column(c), t) for c, t in (
+                ("anchors", np.uint64), ("around", np.uint64), ("docs", np.int64), ("positions", np.int32))))
+        anchors, around, docs, positions = map(np.concatenate, zip(*got)) if got else [np.zeros(0, np.int64)] * 4
+        if len(anchors):
+            order, new, covered = _groups(anchors, around, docs)
+            # an anchor whose surroundings are all alike has nothing more to compare
+            first, length = runs(anchors[order])
+            asked = np.repeat(np.add.reduceat(new.astype(np.int64), first) > 1, length) & ~covered
+            yield from out(docs[order[covered]], positions[order[covered]], True)
+            yield from out(docs[order[asked]], positions[order[asked]], False)
+    return run
 
 
 def _contexts(size: int, parts: int):
@@ -179,7 +182,7 @@ def _padded(column: pa.Array, width: int, right: bool) -> tuple[np.ndarray, np.n
     return out, np.fromiter(map(len, values), np.int64, len(values))
 
 
-def _compare(size: int):
+def _compare(size: int, parts: int):
     """Windows of ``size`` bytes around an anchor that a smaller document has at the same anchor."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         got = [batch for batch in batches if batch.num_rows]
@@ -196,6 +199,7 @@ def _compare(size: int):
         weights = np.random.default_rng(8).integers(0, 1 << 63, size - ANCHOR, np.uint64) * np.uint64(2) + np.uint64(1)
         np.cumsum(byte_values(before[:, ::-1]) * weights, axis=1, out=outward[:, 1:])
         rank = np.zeros(len(docs), np.uint64)
+        found = np.zeros((len(docs), size - ANCHOR + 1), bool)
         for lead in range(size - ANCHOR + 1):
             rank[order] = np.concatenate(([0], np.cumsum(shared < size - lead)))
             valid = np.flatnonzero((n_before >= lead) & (n_after >= size - lead))
@@ -209,7 +213,13 @@ def _compare(size: int):
             if not (np.array_equal(before[mine, size - ANCHOR - lead:], before[least, size - ANCHOR - lead:])
                     and np.array_equal(after[mine, :size - lead], after[least, :size - lead])):
                 raise ArithmeticError("two different strings have one hash; run again with other byte values")
-            yield from by_document(docs[mine], positions[mine] - lead)
+            found[mine, lead] = True
+        home = home_of(docs, parts)
+        by_home = np.argsort(home, kind="stable")
+        for a, n in zip(*(x.tolist() for x in runs(home[by_home]))):
+            own = by_home[a:a + n]
+            at, lead = np.nonzero(found[own])
+            yield from homeward(docs[own[at]], (positions[own[at]] - lead).astype(np.int32), parts)
     return run
 
 
@@ -251,14 +261,13 @@ def remove_earlier_strings(docs: DataFrame, size: int = 50) -> DataFrame:
     anchors = stored(repeated(docs.mapInArrow(_anchors(size, parts), SENT)), "anchors")
     left = stored(docs.join(anchors, "doc_id"), "left")
     sifted = stored(left.mapInArrow(_surroundings(size, parts), _AROUND).repartitionById(parts, F.col("part")).mapInArrow(
-        _sift, _ASKED), "sifted")
-    asked = sifted.where("not covered").groupBy("doc_id").agg(F.collect_list("positions").alias("positions"))
+        _sift(parts), _SIFTED), "sifted")
+    asked = gathered(sifted.where("not covered"))
     contexts = left.select("doc_id", "text").join(asked, "doc_id").mapInArrow(_contexts(size, parts), _CONTEXT)
-    windows = contexts.repartitionById(parts, F.col("part")).mapInArrow(_compare(size), FOUND)
-    found = stored(sifted.where("covered").select("doc_id", F.col("positions").alias("covered"), F.lit(None).cast("binary").alias("windows"))
-                   .unionByName(windows.select("doc_id", F.lit(None).cast("binary").alias("covered"), F.col("positions").alias("windows")))
-                   .groupBy("doc_id").agg(F.collect_list("covered").alias("covered"), F.collect_list("windows").alias("windows")), "found")
-    return docs.join(found, "doc_id", "left").mapInArrow(
+    windows = contexts.repartitionById(parts, F.col("part")).mapInArrow(_compare(size, parts), HOMEWARD)
+    windows = stored(gathered(windows).withColumnRenamed("positions", "windows"), "windows")
+    covered = gathered(sifted.where("covered")).withColumnRenamed("positions", "covered")
+    return docs.join(covered, "doc_id", "left").join(windows, "doc_id", "left").mapInArrow(
         _remove(size), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
