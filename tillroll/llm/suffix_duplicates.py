@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillroll.llm.occurrences import (HOMEWARD, SENT, gathered, home_of, homeward, joined, packed, parts_of, repeated, runs,
                                       send)
-from tillroll.llm.storage import read_columns, stored
+from tillroll.llm.storage import discard, read_columns, stored
 from tillroll.llm.substring_duplicates import least_in_reach, marked
 from tillroll.llm.textcols import byte_values, mix, powers, prefix_hash, slices, span_hash, utf8, window_hash
 
@@ -260,12 +260,14 @@ def remove_earlier_strings(docs: DataFrame, size: int = 50) -> DataFrame:
     parts = parts_of(docs)
     anchors = stored(repeated(docs.mapInArrow(_anchors(size, parts), SENT)), "anchors")
     left = stored(docs.join(anchors, "doc_id"), "left")
+    discard(anchors)
     sifted = stored(left.mapInArrow(_surroundings(size, parts), _AROUND).repartitionById(parts, F.col("part")).mapInArrow(
         _sift(parts), _SIFTED), "sifted")
     asked = gathered(sifted.where("not covered"))
     contexts = left.select("doc_id", "text").join(asked, "doc_id").mapInArrow(_contexts(size, parts), _CONTEXT)
     windows = contexts.repartitionById(parts, F.col("part")).mapInArrow(_compare(size, parts), HOMEWARD)
     windows = stored(gathered(windows).withColumnRenamed("positions", "windows"), "windows")
+    discard(left)
     covered = gathered(sifted.where("covered")).withColumnRenamed("positions", "covered")
     return docs.join(covered, "doc_id", "left").join(windows, "doc_id", "left").mapInArrow(
         _remove(size), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
