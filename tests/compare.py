@@ -19,37 +19,36 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, tol_digits: int):
-    if isinstance(v, decimal.Decimal):
-        v = float(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, tol_digits)
+def _plain(v):
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, tol_digits) for x in v)
+        return tuple(map(_plain, v))
     return v
 
 
-def rows_equal(spark_rows, duck_rows, columns, float_tol: float = 0.011):
-    """Compare as multisets; numbers may differ by ``float_tol`` (rounding of ties)."""
-    key_sorted = lambda rows: sorted(rows, key=lambda r: tuple(str(_norm(x, 9)) for x in r))
-    a = key_sorted([tuple(r) for r in spark_rows])
-    b = key_sorted([tuple(r) for r in duck_rows])
-    problems = []
+def _same(x, y) -> bool:
+    """Equal values; where either is a double, equal to nine digits."""
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(map(_same, x, y))
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is y
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(x) and math.isnan(y))
+    return x == y
+
+
+def _order(row) -> tuple:
+    """Exact values decide first, so that doubles which differ in the last digits do not pair different rows."""
+    numbers = (float, decimal.Decimal)
+    return (tuple(str(v) for v in row if not isinstance(v, numbers)),
+            tuple(f"{v:.6e}" for v in row if isinstance(v, numbers)))
+
+
+def rows_equal(spark_rows, duck_rows, columns):
+    """Compare as multisets and list up to six differences; decimals must be equal to the last digit."""
+    a, b = (sorted((_plain(tuple(r)) for r in rows), key=_order) for rows in (spark_rows, duck_rows))
     if len(a) != len(b):
-        problems.append(f"row count {len(a)} != {len(b)}")
-        return problems
-    for ra, rb in zip(a, b):
-        for c, x, y in zip(columns, ra, rb):
-            nx, ny = _norm(x, 9), _norm(y, 9)
-            if isinstance(nx, float) and isinstance(ny, float):
-                if abs(nx - ny) > float_tol * max(1.0, 1e-9 * abs(ny)):
-                    problems.append(f"{c}: {x!r} != {y!r} in {ra}")
-            elif nx != ny:
-                problems.append(f"{c}: {x!r} != {y!r} in {ra}")
-            if len(problems) > 5:
-                return problems
-    return problems
+        return [f"row count {len(a)} != {len(b)}"]
+    problems = [f"{c}: {x!r} != {y!r} in {ra}" for ra, rb in zip(a, b) for c, x, y in zip(columns, ra, rb) if not _same(x, y)]
+    return problems[:6]

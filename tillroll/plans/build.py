@@ -3,6 +3,7 @@ the published analysis catalogue, with their file sinks."""
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 
@@ -14,6 +15,7 @@ from tillroll.operators import quality, reports, views
 from tillroll.operators.segments import SegmentModel, euclidean_silhouette, fit_segments, k_sweep, \
     standardised_features, _assign
 from tillroll.plans.context import LedgerContext, context
+from tillroll.session import work_dir
 
 log = logging.getLogger(__name__)
 
@@ -216,9 +218,26 @@ def publish_tables(ctx: LedgerContext) -> dict[str, DataFrame]:
         stored.createOrReplaceTempView(name)
         published[name] = stored
     _PUBLISHED[id(ctx)] = published
+    record = ctx.spark.createDataFrame([(name, f"{base}/{name}") for name in published], "table_name string, path string")
+    record.withColumn("published_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
+        publications(ctx.spark, ctx.data_dir))
     return published
 
 
+def publications(spark: SparkSession, data_dir: str) -> str:
+    """Folder that lists where the summary tables of ``data_dir`` were published, by this and earlier sessions."""
+    return f"{work_dir(spark)}/tillroll-published-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def open_summary_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """Register the summary tables last published for ``data_dir``, by whatever session, and return their names."""
+    last = spark.read.parquet(publications(spark, data_dir)).groupBy("table_name").agg(
+        F.max_by("path", "published_at").alias("path")).orderBy("table_name").collect()
+    for name, path in last:
+        spark.read.parquet(path).createOrReplaceTempView(name)
+    return [name for name, _ in last]
+
+
 def publish_summary_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     published = publish_tables(context(spark, data_dir))
     counts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
