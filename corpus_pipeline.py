@@ -17,6 +17,20 @@ from tillroll.llm.tokenizing import vocabulary
 from tillroll.llm.toxicity import fit_toxicity, held_out, score_toxicity
 
 
+#: Column that tells rows apart inside a stage.
+KEY = "_row_key"
+
+
+def with_key(docs: DataFrame, *columns: str) -> DataFrame:
+    """Add a hash of ``doc_id`` and the named columns, which all rows have, whatever their ``doc_id`` is."""
+    return docs.withColumn(KEY, F.xxhash64("doc_id", *columns))
+
+
+def by_key(rows: DataFrame, *columns: str) -> DataFrame:
+    """The named columns with the key as ``doc_id``."""
+    return rows.select(F.col(KEY).alias("doc_id"), *columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a classifier fitted on the table ``labels`` gives a toxicity score under 0.3."""
     labels = read_columns(spark, data_dir, "labels", "doc_id", "toxic").where(~held_out())
@@ -31,9 +45,20 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest ``doc_id``."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: one with the smallest ``doc_id``.
+
+    Rows that repeat both ``doc_id`` and text are copies like any others, so one of them stays.
+    """
+    rows = with_key(docs, "text")
+    groups = near_duplicates(by_key(rows, "text")).select(F.col("doc_id").alias(KEY), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", KEY, "n")).alias("first")
+    chosen = stored(rows.groupBy(KEY, "doc_id").agg(F.count("*").alias("n")).join(groups, KEY).groupBy("component_id").agg(
+        first).select(f"first.{KEY}", "first.n"), "chosen")
+    repeated = chosen.where("n > 1")
+    kept = rows.join(chosen.where("n = 1"), KEY, "left_semi")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows.join(repeated, KEY, "left_semi").dropDuplicates([KEY]))
+    return kept.select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,6 +3,16 @@
 import os
 
 import corpus_pipeline
+from pyspark.sql import functions as F
+
+
+def packed_ids(spark, tmp_path, change):
+    """Tokens of each document that the whole pipeline returns for the smallest tables, with changed documents."""
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    change(spark.read.parquet(f"{source}/documents.parquet")).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{source}/labels.parquet").write.parquet(f"{tmp_path}/labels.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path))
+    return {r[0]: r[1] for r in out.groupBy("doc_id").agg(F.sum("length")).collect()}
 
 
 def test_each_stage_keeps_the_columns_and_only_takes_documents_away(spark, tmp_path):
@@ -17,3 +27,9 @@ def test_each_stage_keeps_the_columns_and_only_takes_documents_away(spark, tmp_p
         if i < len(corpus_pipeline.STAGES) - 1:
             assert after.columns == docs.columns
         docs = after
+
+
+def test_a_repeated_row_stays_once(spark, tmp_path):
+    plain = packed_ids(spark, tmp_path / "plain", lambda docs: docs)
+    again = sorted(plain, key=plain.get)[-3:]
+    assert packed_ids(spark, tmp_path / "again", lambda docs: docs.unionByName(docs.where(F.col("doc_id").isin(again)))) == plain
