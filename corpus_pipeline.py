@@ -34,14 +34,17 @@ def by_key(rows: DataFrame, *columns: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a classifier fitted on the table ``labels`` gives a toxicity score under 0.3."""
     labels = read_columns(spark, data_dir, "labels", "doc_id", "toxic").where(~held_out())
-    scores = score_toxicity(docs, fit_toxicity(docs, labels))
-    return docs.join(scores.where("score >= 0.3"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_key(docs, "text")
+    scores = score_toxicity(by_key(rows, "text"), fit_toxicity(docs, labels))
+    toxic = scores.where("score >= 0.3").select(F.col("doc_id").alias(KEY))
+    return rows.join(toxic, KEY, "left_anti").select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    verdicts = judge(docs, vocabulary("piece_bpe_32k.model"))
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = with_key(docs, "text", "lang")
+    verdicts = judge(by_key(rows, "text", "lang"), vocabulary("piece_bpe_32k.model"))
+    return rows.join(verdicts.where("kept").select(F.col("doc_id").alias(KEY)), KEY, "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -66,12 +69,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Texts without such a passage stay as they are; in the others, single spaces join the words that are left.
     """
-    cut = remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept_text")
+    rows = with_key(docs, "text")
+    cut = remove_repeats(by_key(rows, "text")).where("n_removed > 0").select(F.col("doc_id").alias(KEY), "kept_text")
     text = F.coalesce("kept_text", "text")
     changed = {"text": text}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length("kept_text").cast("long"))
-    return docs.join(cut, "doc_id", "left").where("kept_text is null or kept_text <> ''").select(
+    return rows.join(cut, KEY, "left").where("kept_text is null or kept_text <> ''").select(
         *(changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns))
 
 

@@ -5,6 +5,8 @@ import os
 import corpus_pipeline
 from pyspark.sql import functions as F
 
+from tillroll.llm.toxicity import held_out
+
 
 def packed_ids(spark, tmp_path, change):
     """Tokens of each document that the whole pipeline returns for the smallest tables, with changed documents."""
@@ -33,3 +35,13 @@ def test_a_repeated_row_stays_once(spark, tmp_path):
     plain = packed_ids(spark, tmp_path / "plain", lambda docs: docs)
     again = sorted(plain, key=plain.get)[-3:]
     assert packed_ids(spark, tmp_path / "again", lambda docs: docs.unionByName(docs.where(F.col("doc_id").isin(again)))) == plain
+
+
+def test_documents_without_an_id_stay(spark, tmp_path):
+    plain = packed_ids(spark, tmp_path / "plain", lambda docs: docs)
+    # the toxicity classifier is not fitted on held-out documents, so it stays the same without their ids
+    unnamed = [r[0] for r in spark.createDataFrame([(i,) for i in sorted(plain)], "doc_id long").where(held_out()).take(3)]
+    found = packed_ids(spark, tmp_path / "unnamed", lambda docs: docs.withColumn(
+        "doc_id", F.when(~F.col("doc_id").isin(unnamed), F.col("doc_id"))))
+    assert found.pop(None) == sum(plain.pop(i) for i in unnamed)
+    assert found == plain

@@ -88,7 +88,7 @@ def _pack(file: bytes, end_id: int, capacity: int):
             offset -= np.maximum.accumulate(np.where(opens, offset, 0))
             docs, start, total, ids = zip(*(pieces[i] for i in order))
             out = pa.record_batch({
-                "doc_id": docs, "start": start, "length": length[order], "doc_tokens": total,
+                "doc_id": pa.array(docs, pa.int64()), "start": start, "length": length[order], "doc_tokens": total,
                 "sequence_id": sequence + np.cumsum(opens) - 1, "offset": offset,
                 "ids": pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())})
             sequence += int(opens.sum())
