@@ -183,6 +183,25 @@ def test_quality_counts_match_plain_ones(docs, texts):
         assert not (failed and found[i][6])
 
 
+def made_up_prose(draw, n):
+    return " ".join(draw.choices("the river ran past an old stone house where people came to buy bread and tell each other news".split(), k=n))
+
+
+def kept_texts(spark, texts):
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    return {i for i, (kept,) in rows(fertility.judge(docs, vocabulary("piece_bpe_32k.model")), "doc_id", "kept").items() if kept}
+
+
+def test_one_rare_character_rejects_no_text(spark):
+    draw = random.Random(3)
+    plain = [made_up_prose(draw, n) for n in [40] * 30 + [400] * 30]
+    places = range(0, 60, 5)
+    rare = [plain[i] + " " + ("\u2615", "\U0001f951", "\u203c\ufe0f")[i // 5 % 3] for i in places]
+    kept = kept_texts(spark, [(t, "en", "s") for t in plain + rare])
+    assert [60 + k in kept for k in range(len(places))] == [i in kept for i in places]
+    assert len(kept) > 65
+
+
 def test_phrases_are_new_and_rebuild_the_text(docs, texts):
     for t in texts.values():
         parsed = phrase_fingerprints.phrases(t or "")

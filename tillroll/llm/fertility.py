@@ -23,7 +23,11 @@ WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 
 MEASURES = ("chars_per_token", "spelled_share", "token_entropy")
-SCHEMA = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+#: Least distance of the quartiles that a band counts with, for measures that are 0 in most texts.
+LEAST = {"spelled_share": 0.01}
+#: Spelled-out tokens that no text is rejected for: a rare character takes up to four, an emoji often a second character.
+SPELLED = 8
+SCHEMA = ("doc_id long, lang string, n_tokens long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "chars_per_token double, spelled_share double, token_entropy double")
 
 _SYMBOL = np.zeros(256, bool)
@@ -93,7 +97,7 @@ def _measures(file: bytes):
                 entropy[i] = np.log2(count[i]) - (n * np.log2(n)).sum() / count[i]
             empty, total = count == 0, np.maximum(count, 1)
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "lang": batch.column("lang"), "n_words": words.count, "word_chars": word_chars,
+                "doc_id": batch.column("doc_id"), "lang": batch.column("lang"), "n_tokens": count, "n_words": words.count, "word_chars": word_chars,
                 "n_symbols": _per_doc(_SYMBOL[data], offsets), "n_dup_lines": np.bincount(line_doc[later], minlength=rows),
                 "n_repeat_words": _per_doc(np.cumsum(cover)[:-1] > 0, words.first),
                 "chars_per_token": pa.array(word_chars / total, mask=empty),
@@ -109,9 +113,9 @@ def measures(docs: DataFrame, model: bytes) -> DataFrame:
 
 
 def _band(measure: str, below: float, above: float, least: float) -> Column:
-    """Lower and upper limit: quartiles moved out by multiples of their distance, or of a share of the median."""
+    """Lower and upper limit: quartiles moved out by multiples of their distance, which has a least value."""
     low, middle, high = (F.percentile_approx(measure, q, 1000) for q in (0.25, 0.5, 0.75))
-    spread = F.greatest(high - low, least * middle)
+    spread = F.greatest(high - low, least * middle, F.lit(LEAST.get(measure, 0.0)))
     return F.struct((low - below * spread).alias("low"), (high + above * spread).alias("high"))
 
 
@@ -123,16 +127,25 @@ def judge(docs: DataFrame, model: bytes, below: float = 2.0, above: float = 4.0,
     against the bands of their language (null is one too) and length in powers of two.  Bands come from all texts
     that pass the base rules, where texts with equal measures, such as copies, count once.  They reach
     ``below`` and ``above`` times the distance of the quartiles beyond these, and that distance counts as at least
-    the share ``least`` of the median.  Returns the columns of ``measures``, ``base_failed`` and ``kept``.
+    the share ``least`` of the median, or 1 % of tokens for those spelled out.  A few spelled-out tokens, as for one
+    rare character, reject no text.  Returns the columns of ``measures``, ``base_failed`` and ``kept``.
     """
     found = measures(docs, model).withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
     found = stored(found.withColumn("length", F.floor(F.log2(F.greatest("n_words", F.lit(1))))), "measures")
     bands = found.where("not base_failed").select("lang", "length", *MEASURES).distinct().groupBy("lang", "length").agg(
         *(_band(m, below, above, least).alias(f"{m}_band") for m in MEASURES))
+    # the measures as they are without a few spelled-out tokens, each of which the text has once
+    n = F.greatest("n_tokens", F.lit(1))
+    few = F.least(F.round(F.col("spelled_share") * n), F.lit(SPELLED))
+    rest = F.greatest(n - few, F.lit(1))
+    without = {"chars_per_token": F.col("chars_per_token") * n / rest, "spelled_share": F.col("spelled_share") - few / n,
+               "token_entropy": F.log2(rest) - n * (F.log2(n) - F.col("token_entropy")) / rest}
     inside = F.lit(True)
     for m in MEASURES:
-        inside &= F.col(m).between(F.col(f"{m}_band.low"), F.col(f"{m}_band.high"))
+        low, high = F.col(f"{m}_band.low"), F.col(f"{m}_band.high")
+        fits = F.col(m).between(low, high)
+        inside &= fits | without[m].between(low, high)
     judged = found.join(bands, ["lang", "length"], "left")
     return judged.withColumn("kept", F.coalesce(~F.col("base_failed") & inside, F.lit(False))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *MEASURES)
