@@ -43,7 +43,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     rows = with_key(docs, "text", "lang")
-    verdicts = judge(by_key(rows, "text", "lang"), vocabulary("piece_bpe_32k.model"))
+    verdicts = judge(by_key(rows, "text", "lang", *{"source"}.intersection(docs.columns)), vocabulary("piece_bpe_32k.model"))
     return rows.join(verdicts.where("kept").select(F.col("doc_id").alias(KEY)), KEY, "left_semi").select(docs.columns)
 
 

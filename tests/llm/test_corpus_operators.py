@@ -202,6 +202,16 @@ def test_one_rare_character_rejects_no_text(spark):
     assert len(kept) > 65
 
 
+def test_a_large_source_of_noise_does_not_set_the_limits(spark):
+    draw = random.Random(4)
+    noise = lambda n: " ".join("".join(draw.choices("qxzjkvw0123456789", k=9)) for _ in range(n))  # made-up junk
+    plain = [(made_up_prose(draw, draw.randint(140, 250)), "en", f"s{i % 4}") for i in range(80)]
+    junk = [(noise(draw.randint(140, 250)), "en", "hot") for _ in range(60)]
+    alone = [(noise(600), "en", "s1")]  # the only text of its length
+    kept = kept_texts(spark, plain + junk + alone)
+    assert not kept & set(range(80, 141)) and len(kept) > 75
+
+
 def test_phrases_are_new_and_rebuild_the_text(docs, texts):
     for t in texts.values():
         parsed = phrase_fingerprints.phrases(t or "")

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillroll.llm.occurrences import runs
 from tillroll.llm.storage import read_columns, stored
@@ -27,7 +27,9 @@ MEASURES = ("chars_per_token", "spelled_share", "token_entropy")
 LEAST = {"spelled_share": 0.01}
 #: Spelled-out tokens that no text is rejected for: a rare character takes up to four, an emoji often a second character.
 SPELLED = 8
-SCHEMA = ("doc_id long, lang string, n_tokens long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+#: Distinct texts that a language and length needs for bands of its own.
+ENOUGH = 30
+SCHEMA = ("doc_id long, lang string, source string, n_tokens long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "chars_per_token double, spelled_share double, token_entropy double")
 
 _SYMBOL = np.zeros(256, bool)
@@ -97,7 +99,7 @@ def _measures(file: bytes):
                 entropy[i] = np.log2(count[i]) - (n * np.log2(n)).sum() / count[i]
             empty, total = count == 0, np.maximum(count, 1)
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "lang": batch.column("lang"), "n_tokens": count, "n_words": words.count, "word_chars": word_chars,
+                "doc_id": batch.column("doc_id"), "lang": batch.column("lang"), "source": batch.column("source"), "n_tokens": count, "n_words": words.count, "word_chars": word_chars,
                 "n_symbols": _per_doc(_SYMBOL[data], offsets), "n_dup_lines": np.bincount(line_doc[later], minlength=rows),
                 "n_repeat_words": _per_doc(np.cumsum(cover)[:-1] > 0, words.first),
                 "chars_per_token": pa.array(word_chars / total, mask=empty),
@@ -109,32 +111,65 @@ def _measures(file: bytes):
 def measures(docs: DataFrame, model: bytes) -> DataFrame:
     """Counts and token measures of every text; null counts as empty.  The measures are null without words."""
     lang = F.coalesce("lang", F.lit("")).alias("lang")
-    return docs.select("doc_id", "text", lang).mapInArrow(_measures(model), SCHEMA)
+    source = F.coalesce(F.col("source").cast("string"), F.lit("")) if "source" in docs.columns else F.lit("")
+    return docs.select("doc_id", "text", lang, source.alias("source")).mapInArrow(_measures(model), SCHEMA)
 
 
-def _band(measure: str, below: float, above: float, least: float) -> Column:
-    """Lower and upper limit: quartiles moved out by multiples of their distance, which has a least value."""
-    low, middle, high = (F.percentile_approx(measure, q, 1000) for q in (0.25, 0.5, 0.75))
-    spread = F.greatest(high - low, least * middle, F.lit(LEAST.get(measure, 0.0)))
-    return F.struct((low - below * spread).alias("low"), (high + above * spread).alias("high"))
+def _medians(texts: DataFrame, group: list[str]) -> DataFrame:
+    """Median over sources of each source's median of every measure, and the number of texts, by ``group``."""
+    of_source = texts.groupBy(*group, "source").agg(
+        *(F.percentile_approx(m, 0.5, 1000).alias(m) for m in MEASURES), F.count("*").alias("texts"))
+    return of_source.groupBy(*group).agg(
+        *(F.percentile_approx(m, 0.5, 1000).alias(m) for m in MEASURES), F.sum("texts").alias("texts"))
+
+
+def _bands(texts: DataFrame, group: list[str], below: float, above: float, least: float) -> DataFrame:
+    """Lower and upper limit of every measure by ``group``, and the number of texts.
+
+    The limits lie around the median by multiples of the median deviation from it.  Half of a symmetric
+    distribution lies within one deviation, so its quartiles are two deviations apart.
+    """
+    middle = stored(_medians(texts, group), "middle")
+    named = middle.select(*group, *(F.col(m).alias(f"{m}_middle") for m in MEASURES))
+    away = texts.join(named, group).select(*group, "source", *(F.abs(F.col(m) - F.col(f"{m}_middle")).alias(m) for m in MEASURES))
+    width = _medians(away, group).select(*group, *(F.col(m).alias(f"{m}_away") for m in MEASURES))
+    limits = []
+    for m in MEASURES:
+        centre, quarter = F.col(m), F.col(f"{m}_away")
+        spread = F.greatest(2 * quarter, least * centre, F.lit(LEAST.get(m, 0.0)))
+        limits.append(F.struct((centre - quarter - below * spread).alias("low"),
+                               (centre + quarter + above * spread).alias("high")).alias(f"{m}_band"))
+    return middle.join(width, group).select(*group, "texts", *limits)
 
 
 def judge(docs: DataFrame, model: bytes, below: float = 2.0, above: float = 4.0, least: float = 0.03) -> DataFrame:
     """Quality verdict on every text.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``lang``; other columns are ignored.  A text fails the base rules with
+    ``docs`` needs ``doc_id``, ``text`` and ``lang``, and may have ``source``; other columns are ignored.  A text fails the base rules with
     fewer than 20 words or with over 30 % of its words in runs of eight that it repeats.  The others are held
     against the bands of their language (null is one too) and length in powers of two.  Bands come from all texts
-    that pass the base rules, where texts with equal measures, such as copies, count once.  They reach
-    ``below`` and ``above`` times the distance of the quartiles beyond these, and that distance counts as at least
+    that pass the base rules, where texts with equal measures, such as copies, count once in a source and each
+    source weighs the same, so one large source of noise does not set the limits.  A language and length with few
+    texts takes the bands of the language and of its nearest common length, whichever is wider.  Bands reach ``below`` and ``above`` times the distance of the quartiles
+    beyond these, as estimated from the median deviation, and that distance counts as at least
     the share ``least`` of the median, or 1 % of tokens for those spelled out.  A few spelled-out tokens, as for one
     rare character, reject no text.  Returns the columns of ``measures``, ``base_failed`` and ``kept``.
     """
     found = measures(docs, model).withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
     found = stored(found.withColumn("length", F.floor(F.log2(F.greatest("n_words", F.lit(1))))), "measures")
-    bands = found.where("not base_failed").select("lang", "length", *MEASURES).distinct().groupBy("lang", "length").agg(
-        *(_band(m, below, above, least).alias(f"{m}_band") for m in MEASURES))
+    texts = stored(found.where("not base_failed").select("lang", "length", "source", *MEASURES).distinct(), "texts")
+    own = stored(_bands(texts, ["lang", "length"], below, above, least), "bands")
+    whole = _bands(texts, ["lang"], below, above, least).select("lang", *(F.col(f"{m}_band").alias(f"{m}_whole") for m in MEASURES))
+    # entropy grows with length, so a text of a rare length may also be as usual for the nearest common one
+    common = own.where(F.col("texts") >= ENOUGH).select("lang", F.col("length").alias("at"), *(
+        F.col(f"{m}_band").alias(f"{m}_near") for m in MEASURES))
+    near = own.select("lang", "length").join(common, "lang").groupBy("lang", "length").agg(*(
+        F.min_by(f"{m}_near", F.struct(F.abs(F.col("at") - F.col("length")), "at")).alias(f"{m}_near") for m in MEASURES))
+    bands = own.join(whole, "lang").join(near, ["lang", "length"], "left").select("lang", "length", *(
+        F.when(F.col("texts") >= ENOUGH, F.col(f"{m}_band")).otherwise(F.struct(
+            F.least(f"{m}_whole.low", f"{m}_near.low").alias("low"),
+            F.greatest(f"{m}_whole.high", f"{m}_near.high").alias("high"))).alias(f"{m}_band") for m in MEASURES))
     # the measures as they are without a few spelled-out tokens, each of which the text has once
     n = F.greatest("n_tokens", F.lit(1))
     few = F.least(F.round(F.col("spelled_share") * n), F.lit(SPELLED))
@@ -153,5 +188,5 @@ def judge(docs: DataFrame, model: bytes, below: float = 2.0, above: float = 4.0,
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality verdicts on the ``documents`` table with a public vocabulary of 32,000 pieces."""
-    docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "lang")
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "lang", "source")
     return judge(docs, vocabulary("piece_bpe_32k.model"))
