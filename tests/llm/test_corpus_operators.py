@@ -252,6 +252,15 @@ def test_url_rules_and_templates(spark):
     assert all(v[3] in ("allow", "block") for v in found.values())
 
 
+def test_deep_branches_have_verdicts_of_their_own(spark):
+    rules = {"a.com/x/y/z/bad/": "block", "a.com/x/y/z/good/": "allow"}
+    urls = [f"http://a.com/x/y/z/{kind}/p{i}" for kind in ("bad", "good") for i in range(20)]
+    urls += ["http://b.org/x/y/z/bad/p1", "http://b.org/x/y/z/good/p1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = rows(url_templates.judge_urls(pages, rules), "page_id", "verdict")
+    assert (found[40], found[41]) == (("block",), ("allow",))
+
+
 def test_empty_tables_give_empty_results(empty):
     spark = empty.sparkSession
     bpe, json = vocabulary("byte_bpe_50k.tiktoken"), vocabulary("byte_bpe_50k.json")

@@ -13,8 +13,6 @@ from tillroll.llm.storage import read_columns, stored
 
 #: Verdicts by host and path; a rule holds for subdomains too, and the longest that fits wins.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Levels of the tree; deeper segments of a path belong to its last branch.
-DEPTH = 3
 #: A level is variable if it has over this many segments with fewer than ``REPEATS`` pages each on average.
 VARIETY, REPEATS = 20, 3
 #: Labelled pages that the expectation from other hosts counts for.
@@ -46,15 +44,16 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _shape(path: Column) -> Column:
-    """Segments of a path, with ``*`` for those that hold a digit and the rest of the path after the last level."""
-    segments = F.split(F.regexp_replace(path, "^/", ""), "/", DEPTH)
+    """Segments of a path, with ``*`` for those that hold a digit."""
+    segments = F.split(F.regexp_replace(path, "^/", ""), "/")
     return F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s))
 
 
 def _generalised(shapes: DataFrame) -> DataFrame:
     """Add ``template``: the segments of each shape with variable levels as wildcards, from the root down."""
     tree = shapes.withColumn("template", F.lit(""))
-    for level in range(1, DEPTH + 1):
+    depth = shapes.agg(F.max(F.size("shape"))).first()[0] or 0
+    for level in range(1, depth + 1):
         segment = F.get("shape", F.lit(level - 1))
         variety = tree.where(segment.isNotNull()).groupBy("host", "template", segment.alias("segment")).agg(F.sum("pages").alias("pages"))
         variable = variety.groupBy("host", "template").agg(
@@ -62,6 +61,7 @@ def _generalised(shapes: DataFrame) -> DataFrame:
         tree = tree.join(variable, ["host", "template"], "left").withColumn("template", F.when(
             segment.isNull(), F.col("template")).otherwise(F.concat(
                 "template", F.lit("/"), F.when(F.col("variable"), F.lit("*")).otherwise(segment)))).drop("variable")
+        tree = stored(tree, f"level_{level}")  # or the plan would double with each level
     return tree
 
 
@@ -82,7 +82,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
         "rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumns({"ruled": verdict, "shape": _shape(F.col("path"))})
     shapes = seen.groupBy("host", "shape").agg(
         F.count("*").alias("pages"), F.count("ruled").alias("labels"), F.count_if(F.col("ruled") == "block").alias("blocked"))
-    tree = stored(_generalised(stored(shapes, "shapes")), "tree")
+    tree = _generalised(stored(shapes, "shapes"))
 
     sums = [F.sum("labels").alias("labels"), F.sum("blocked").alias("blocked")]
     total = tree.agg(*sums).first()
