@@ -104,18 +104,18 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
 
 
 class Words:
-    """The words of a batch of texts: maximal runs of bytes other than ASCII white space.
+    """The words of a batch of texts: maximal runs of bytes that are not ``apart``, ASCII white space by default.
 
     ``start`` and ``end`` are byte positions in ``data``, ``doc`` the row of each word and
     ``first`` the index of each row's first word (one more than rows).
     """
 
-    def __init__(self, column: pa.Array, lower: bool = False):
+    def __init__(self, column: pa.Array, lower: bool = False, apart: np.ndarray = _SPACE):
         data, self.offsets = utf8(column)
         self.data = _LOWER[data] if lower else data
         rows = len(self.offsets) - 1
         solid = np.zeros(len(data) + 2, bool)
-        solid[1:-1] = ~_SPACE[data]
+        solid[1:-1] = ~apart[data]
         edge = np.zeros(len(data) + 1, bool)
         edge[self.offsets] = True
         self.start = np.flatnonzero(solid[1:] & (~solid[:-1] | edge))
