@@ -24,7 +24,7 @@ SHARDS = 4
 #: The bitmap of locally frequent phrases has 2 to this power places: 32 MB, whatever the size of the corpus.
 BITS = 28
 #: Bytes of text whose phrases are counted together before they leave a task.
-SLICE = 6 << 20
+SLICE = 4 << 20
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
@@ -35,24 +35,20 @@ COUNTS = "lang string, phrase string, n long"
 
 
 class Phrases:
-    """Runs of 1 to ``longest`` words of a batch of texts that do not cross punctuation or line ends."""
+    """Runs of words of a batch of texts that do not cross punctuation or line ends."""
 
-    def __init__(self, column: pa.Array, longest: int):
+    def __init__(self, column: pa.Array):
         self.words = words = Words(column, lower=True, apart=_APART)
         self.sums = prefix_hash(words.hashes())
-        piece = np.append(0, np.cumsum(_BREAK[words.data]))[words.start]
-        n = len(words.start)
-        self.first, self.last = [], []
-        for length in range(1, longest + 1):
-            first = np.arange(max(n - length + 1, 0))
-            last = first + length - 1
-            whole = (words.doc[first] == words.doc[last]) & (piece[first] == piece[last])
-            self.first.append(first[whole])
-            self.last.append(last[whole])
+        breaks = np.cumsum(_BREAK[words.data], dtype=np.int32)
+        #: Words of the same text and piece have the same number here.
+        self.piece = (breaks[words.start] if len(breaks) else np.zeros(0, np.int32)) + words.doc.astype(np.int32)
 
-    def hashes(self, length: int) -> np.ndarray:
-        first = self.first[length - 1]
-        return span_hash(self.sums, first, first + length)
+    def of(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and hash of every phrase of ``length`` words."""
+        count = max(len(self.piece) - length + 1, 0)
+        first = np.flatnonzero(self.piece[:count] == self.piece[length - 1:length - 1 + count])
+        return first, span_hash(self.sums, first, first + length)
 
 
 def _place(part: np.ndarray, rest: np.ndarray) -> np.ndarray:
@@ -68,8 +64,8 @@ def _local_counts(longest: int, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Hashes of the phrases of two words or more of one slice, with their counts, by shard and part."""
         for batch in slices(batches, size=SLICE):
-            phrases = Phrases(batch.column("text"), longest)
-            hashes = np.concatenate([phrases.hashes(n) for n in range(2, longest + 1)])
+            phrases = Phrases(batch.column("text"))
+            hashes = np.concatenate([phrases.of(n)[1] for n in range(2, longest + 1)])
             if not len(hashes):
                 continue
             part, rest = _address(hashes, parts)
@@ -136,7 +132,7 @@ def _exact_counts(longest: int, parts: int, bitmap):
         """How often each language of one slice has each word and each marked phrase; the phrase is null for all words."""
         bits = bitmap.value
         for batch in slices(batches, size=SLICE):
-            phrases = Phrases(batch.column("text"), longest)
+            phrases = Phrases(batch.column("text"))
             words = phrases.words
             langs = batch.column("lang").dictionary_encode()
             names, lang = langs.dictionary.to_pylist(), langs.indices.to_numpy()
@@ -144,15 +140,15 @@ def _exact_counts(longest: int, parts: int, bitmap):
             yield pa.record_batch({"lang": pa.array(names, pa.string()), "phrase": pa.nulls(len(names), pa.string()), "n": pa.array(total)})
             raw = words.data.tobytes()
             for length in range(1, longest + 1):
-                hashes, first, last = phrases.hashes(length), phrases.first[length - 1], phrases.last[length - 1]
+                first, hashes = phrases.of(length)
                 if length > 1:
                     place = _place(*_address(hashes, parts))
                     marked = (bits[place >> np.uint64(3)] >> (np.uint8(7) - (place & np.uint64(7)).astype(np.uint8))) & 1 == 1
-                    hashes, first, last = hashes[marked], first[marked], last[marked]
+                    first, hashes = first[marked], hashes[marked]
                 own = lang[words.doc[first]]
                 # a slice holds few enough phrases for 64-bit hashes to tell them apart
                 _, example, count = np.unique(mix(hashes + own.astype(np.uint64)), return_index=True, return_counts=True)
-                start, end = words.start[first[example]].tolist(), words.end[last[example]].tolist()
+                start, end = words.start[first[example]].tolist(), words.end[first[example] + length - 1].tolist()
                 texts = [raw[a:b] for a, b in zip(start, end)]
                 if length > 1:
                     texts = [b" ".join(text.split()) for text in texts]
