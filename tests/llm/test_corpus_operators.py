@@ -1,15 +1,17 @@
 """Corpus operators against brute-force versions over small texts made up for these tests."""
 
+import base64
 import collections
 import hashlib
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.llm import (byte_bpe, fertility, near_duplicates, packing, phrase_fingerprints, substring_duplicates,
-                          suffix_duplicates, token_files, toxicity, url_templates)
+                          suffix_duplicates, token_files, tokenizing, toxicity, url_templates)
 from tillroll.llm.storage import work_dir
 from tillroll.llm.tokenizing import vocabulary
 
@@ -271,3 +273,25 @@ def test_empty_tables_give_empty_results(empty):
                   packing.pack_documents(empty, json, 0), phrase_fingerprints.compare_neighbours(empty),
                   url_templates.judge_urls(spark.createDataFrame([], "page_id long, url string"))):
         assert found.count() == 0
+
+
+def test_ids_of_any_white_space_equal_those_of_the_libraries():
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    draw = random.Random(1)
+    spaces = [chr(c) for c in (*range(9, 14), *range(28, 32), 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x2029,
+                               0x202F, 0x205F, 0x3000, 0xFEFF)]
+    signs = [" "] * 25 + spaces + list("ab'sT1.,-éà—’ñ日") + ["don't", " the", "😀", "  "]
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 14))) for _ in range(100_000)]
+    file, ranks = vocabulary("byte_bpe_50k.json"), vocabulary("byte_bpe_50k.tiktoken")
+    tokenizer = Tokenizer.from_buffer(file)
+    tokenizer.encode_special_tokens = True
+    other = tiktoken.Encoding("ranks", pat_str=byte_bpe.PATTERN, special_tokens={}, mergeable_ranks={
+        base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())})
+    for encoder, expected in (
+            (tokenizing.tokenizers_encoder(file), [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]),
+            (byte_bpe._encoder(ranks)[1], [other.encode_ordinary(text) for text in texts])):
+        for first in range(0, len(texts), 10_000):
+            ids, at = tokenizing.text_ids(encoder, pa.array(texts[first:first + 10_000]))
+            assert [x.tolist() for x in np.split(ids, at[1:-1])] == expected[first:first + 10_000]

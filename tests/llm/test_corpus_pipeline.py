@@ -1,6 +1,7 @@
 """The corpus pipeline over the smallest tables."""
 
 import os
+import random
 
 import corpus_pipeline
 from pyspark.sql import functions as F
@@ -45,3 +46,16 @@ def test_documents_without_an_id_stay(spark, tmp_path):
         "doc_id", F.when(~F.col("doc_id").isin(unnamed), F.col("doc_id"))))
     assert found.pop(None) == sum(plain.pop(i) for i in unnamed)
     assert found == plain
+
+
+def test_any_columns_and_a_very_long_text(spark, tmp_path):
+    draw = random.Random(2)
+    words = [f"{a}{b}{c}" for a in ("ta", "ri", "mo") for b in ("len", "sti", "ka") for c in ("", "r", "nd", "ta")]
+    made_up = " ".join(draw.choices(words, k=500_000))  # 2.5 MB, more than operators take at a time
+    found = packed_ids(spark, tmp_path, lambda docs: docs.where("doc_id <> 3").unionByName(docs.where("doc_id = 3").withColumn(
+        "text", F.lit(made_up))).withColumns({c: F.lit(7) for c in ("kept_text", "_row_key", "key", "row", "component_id", "score")}))
+    assert len(found) > 50
+
+
+def test_no_documents(spark, tmp_path):
+    assert packed_ids(spark, tmp_path, lambda docs: docs.limit(0)) == {}

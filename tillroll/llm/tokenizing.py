@@ -2,6 +2,7 @@
 
 Byte-level BPE never merges across the start of a word or from a letter to punctuation, so a text's ids
 are those of its pieces, cut there.  Each worker process encodes a piece once and looks it up afterwards.
+Runs of white space, which Unicode has more of than ASCII, stay in one piece with what surrounds them.
 """
 
 from __future__ import annotations
@@ -16,9 +17,13 @@ import pyarrow as pa
 
 from tillroll.llm.textcols import _SPACE, byte_values, prefix_hash, span_hash, utf8
 
-#: Pieces that a worker process remembers before it starts anew; bounds its memory to about 100 MB.
+#: Pieces that a worker process remembers before it starts anew; bounds its tables to 64 MB.
 REMEMBERED = 2_000_000
 
+#: UTF-8 of the white space beyond ASCII, by its first bytes, and which last bytes complete it.
+_WIDE_SPACE = {b"\xc2": [0x85, 0xA0], b"\xe1\x9a": [0x80], b"\xe2\x80": [*range(0x80, 0x8B), 0xA8, 0xA9, 0xAF],
+               b"\xe2\x81": [0x9F], b"\xe3\x80": [0x80]}
+
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 _MARK = np.zeros(256, bool)
@@ -29,9 +34,13 @@ _shared: dict[tuple, object] = {}
 
 
 def shared(build, *args):
-    """``build(*args)``, made once per worker process, so that tasks which follow each other share it."""
+    """``build(*args)``, made once per worker process, so that tasks which follow each other share it.
+
+    A worker keeps the latest only, so jobs with different vocabularies do not add up in its memory.
+    """
     key = (build.__module__, build.__qualname__, *map(hash, args))
     if key not in _shared:
+        _shared.clear()
         _shared[key] = build(*args)
     return _shared[key]
 
@@ -44,10 +53,23 @@ def vocabulary(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
+def white_space(data: np.ndarray) -> np.ndarray:
+    """Bytes of white space characters, ASCII control characters from 28 to 31 included."""
+    white = _SPACE[data] | ((data >= 28) & (data < 32))
+    for lead, last in _WIDE_SPACE.items():
+        at = np.flatnonzero(data[:-len(lead)] == lead[0])
+        for i, byte in enumerate(lead[1:], start=1):
+            at = at[data[at + i] == byte]
+        at = at[np.isin(data[at + len(lead)], last)]
+        for i in range(len(lead) + 1):
+            white[at + i] = True
+    return white
+
+
 def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start of every piece (one more than pieces) and first piece of every text (one more than texts)."""
     cut = np.zeros(len(data) + 1, bool)
-    solid = ~_SPACE[data]
+    solid = ~white_space(data)
     cut[1:-2] = solid[:-2] & (data[1:-1] == 32) & solid[2:]
     cut[1:-1] |= _LETTER[data[:-1]] & _MARK[data[1:]]
     cut[offsets] = True
@@ -64,12 +86,31 @@ class Remembered:
 
     def _forget(self) -> None:
         """An empty hash table: the piece's hash, where its ids start and how many it has."""
-        self.known = 0
-        self.key = np.zeros(4 * REMEMBERED, np.uint64)
+        self.known = self.used = 0
+        self.key = np.zeros(1 << 12, np.uint64)
         self.start = np.zeros(len(self.key), np.int32)
         self.length = np.zeros(len(self.key), np.int32)
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.used = 0
+        self.ids = np.zeros(1 << 12, np.uint32)
+
+    def _make_room(self, more: int) -> None:
+        """Enlarge the hash table until ``more`` pieces leave half of it free."""
+        size = len(self.key)
+        while size < 2 * (self.known + more):
+            size *= 2
+        if size > len(self.key):
+            held = np.flatnonzero(self.key)
+            key, start, length = self.key[held], self.start[held], self.length[held]
+            self.key, self.start, self.length = np.zeros(size, np.uint64), np.zeros(size, np.int32), np.zeros(size, np.int32)
+            self._enter(key, start, length)
+
+    def _enter(self, hashes: np.ndarray, start: np.ndarray, length: np.ndarray) -> None:
+        left = np.arange(len(hashes))
+        while len(left):  # of several that want one free slot, the last gets it and the others try again
+            slot = self._slots(hashes[left])
+            self.key[slot] = hashes[left]
+            got = self.key[slot] == hashes[left]
+            self.start[slot[got]], self.length[slot[got]] = start[left[got]], length[left[got]]
+            left = left[~got]
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         """Slot of each hash: its own, or the free one where it belongs."""
@@ -90,14 +131,9 @@ class Remembered:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ids[self.used:ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32, int(length.sum()))
         self.used = int(ends[-1])
+        self._make_room(len(hashes))
         self.known += len(hashes)
-        left = np.arange(len(hashes))
-        while len(left):  # of several that want one free slot, the last gets it and the others try again
-            slot = self._slots(hashes[left])
-            self.key[slot] = hashes[left]
-            got = self.key[slot] == hashes[left]
-            self.start[slot[got]], self.length[slot[got]] = (ends - length)[left[got]], length[left[got]]
-            left = left[~got]
+        self._enter(hashes, ends - length, length)
 
     def encode(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the stretches of ``data``, end to end, and each one's start (one more than stretches)."""
@@ -114,7 +150,7 @@ class Remembered:
             raw, example = data.tobytes(), new[example]
             self._learn(distinct, [raw[a:b].decode("utf-8", "replace")
                                    for a, b in zip(start[example].tolist(), end[example].tolist())])
-            slot[new] = self._slots(hashes[new])
+            slot = self._slots(hashes)  # the table may have grown
         length = self.length[slot]
         ends = np.cumsum(length, dtype=np.int64)
         source = np.repeat(self.start[slot] - (ends - length), length) + np.arange(ends[-1])
