@@ -17,34 +17,37 @@ from tillroll.llm.tokenizing import vocabulary
 from tillroll.llm.toxicity import fit_toxicity, held_out, score_toxicity
 
 
-#: Column that tells rows apart inside a stage.
-KEY = "_row_key"
+def keyed(docs: DataFrame, *columns: str) -> DataFrame:
+    """Whole rows as ``row``, so that any column names will do, with a ``key``.
 
-
-def with_key(docs: DataFrame, *columns: str) -> DataFrame:
-    """Add a hash of ``doc_id`` and the named columns, which all rows have, whatever their ``doc_id`` is."""
-    return docs.withColumn(KEY, F.xxhash64("doc_id", *columns))
+    The key is a hash of ``doc_id`` and the named columns, which all rows have, whatever their ``doc_id`` is.
+    """
+    return docs.select(F.xxhash64("doc_id", *columns).alias("key"), F.struct("*").alias("row"))
 
 
 def by_key(rows: DataFrame, *columns: str) -> DataFrame:
-    """The named columns with the key as ``doc_id``."""
-    return rows.select(F.col(KEY).alias("doc_id"), *columns)
+    """The named columns of the rows, with the key as ``doc_id``."""
+    return rows.select(F.col("key").alias("doc_id"), *(F.col("row")[c].alias(c) for c in columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that a classifier fitted on the table ``labels`` gives a toxicity score under 0.3."""
+    """Documents that a classifier fitted on the table ``labels`` gives a toxicity score under 0.3.
+
+    Null and empty texts have nothing toxic in them and get the score of a text without known features.
+    """
     labels = read_columns(spark, data_dir, "labels", "doc_id", "toxic").where(~held_out())
-    rows = with_key(docs, "text")
+    rows = keyed(docs, "text")
     scores = score_toxicity(by_key(rows, "text"), fit_toxicity(docs, labels))
-    toxic = scores.where("score >= 0.3").select(F.col("doc_id").alias(KEY))
-    return rows.join(toxic, KEY, "left_anti").select(docs.columns)
+    toxic = scores.where("score >= 0.3").select(F.col("doc_id").alias("key"))
+    return rows.join(toxic, "key", "left_anti").select("row.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    rows = with_key(docs, "text", "lang")
-    verdicts = judge(by_key(rows, "text", "lang", *{"source"}.intersection(docs.columns)), vocabulary("piece_bpe_32k.model"))
-    return rows.join(verdicts.where("kept").select(F.col("doc_id").alias(KEY)), KEY, "left_semi").select(docs.columns)
+    """Documents that pass the quality rules.  Null, empty and other texts of fewer than 20 words do not."""
+    rows = keyed(docs, "text", "lang")
+    texts = by_key(rows, "text", "lang", *{"source"}.intersection(docs.columns))
+    good = judge(texts, vocabulary("piece_bpe_32k.model")).where("kept").select(F.col("doc_id").alias("key"))
+    return rows.join(good, "key", "left_semi").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,31 +55,30 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows that repeat both ``doc_id`` and text are copies like any others, so one of them stays.
     """
-    rows = with_key(docs, "text")
-    groups = near_duplicates(by_key(rows, "text")).select(F.col("doc_id").alias(KEY), "component_id").distinct()
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", KEY, "n")).alias("first")
-    chosen = stored(rows.groupBy(KEY, "doc_id").agg(F.count("*").alias("n")).join(groups, KEY).groupBy("component_id").agg(
-        first).select(f"first.{KEY}", "first.n"), "chosen")
+    rows = keyed(docs, "text")
+    groups = near_duplicates(by_key(rows, "text")).select(F.col("doc_id").alias("key"), "component_id").distinct()
+    doc_id = F.col("row")["doc_id"].alias("doc_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key", "n")).alias("first")
+    chosen = stored(rows.groupBy("key", doc_id).agg(F.count("*").alias("n")).join(groups, "key").groupBy("component_id").agg(
+        first).select("first.key", "first.n"), "chosen")
     repeated = chosen.where("n > 1")
-    kept = rows.join(chosen.where("n = 1"), KEY, "left_semi")
+    kept = rows.join(chosen.where("n = 1"), "key", "left_semi")
     if not repeated.isEmpty():
-        kept = kept.unionByName(rows.join(repeated, KEY, "left_semi").dropDuplicates([KEY]))
-    return kept.select(docs.columns)
+        kept = kept.unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of 35 words or more that occur elsewhere; texts that are left empty go.
 
-    Texts without such a passage stay as they are; in the others, single spaces join the words that are left.
+    Texts without such a passage stay as they are, null ones too; in the others, single spaces join the words left.
     """
-    rows = with_key(docs, "text")
-    cut = remove_repeats(by_key(rows, "text")).where("n_removed > 0").select(F.col("doc_id").alias(KEY), "kept_text")
-    text = F.coalesce("kept_text", "text")
-    changed = {"text": text}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length("kept_text").cast("long"))
-    return rows.join(cut, KEY, "left").where("kept_text is null or kept_text <> ''").select(
-        *(changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns))
+    rows = keyed(docs, "text")
+    cut = remove_repeats(by_key(rows, "text")).where("n_removed > 0").select(F.col("doc_id").alias("key"), "kept_text")
+    changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    return rows.join(cut, "key", "left").where("kept_text is null or kept_text <> ''").select(*(
+        F.when(F.col("kept_text").isNotNull(), changed[c]).otherwise(F.col("row")[c]).alias(c) if c in changed
+        else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
