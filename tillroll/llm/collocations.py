@@ -24,7 +24,7 @@ SHARDS = 4
 #: The bitmap of locally frequent phrases has 2 to this power places: 32 MB, whatever the size of the corpus.
 BITS = 28
 #: Bytes of text whose phrases are counted together before they leave a task.
-SLICE = 4 << 20
+SLICE = (4 << 20) - 1
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True

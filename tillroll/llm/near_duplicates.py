@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tillroll.llm.graph import components
 from tillroll.llm.storage import read_columns, stored
 from tillroll.llm.textcols import Words, mix, slices, span_hash, prefix_hash, window_hash
+from tillroll.llm.tokenizing import release
 
 #: Seven chunks of four places: texts of similarity 0.8 miss each other in all chunks once in 160,000 pairs.
 CHUNKS, PLACES = 7, 4
@@ -70,6 +71,7 @@ def _least(values: np.ndarray, starts: np.ndarray, factors: np.ndarray, kind: ty
 
 def _profiles(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in slices(batches):
             values, starts = shingles(batch.column("text"), size)
             count = np.diff(starts)

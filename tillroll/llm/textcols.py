@@ -13,8 +13,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Texts are worked on in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 2 << 20
+#: Texts are worked on in slices of up to this many bytes, which bounds a task's memory.  Tables of powers, which
+#: need one entry more and grow in powers of two, just hold a slice.
+SLICE_BYTES = (2 << 20) - 1
 
 #: Tab, line feed, vertical tab, form feed, carriage return and space separate words.
 _SPACE = np.zeros(256, bool)

@@ -45,6 +45,11 @@ def shared(build, *args):
     return _shared[key]
 
 
+def release() -> None:
+    """Free what ``shared`` keeps, in tasks that need the memory for other work."""
+    _shared.clear()
+
+
 def vocabulary(name: str, folder: str | None = None) -> bytes:
     """Content of a vocabulary file, read where the job is started and sent along with its tasks.
 
@@ -93,9 +98,9 @@ class Remembered:
         self.ids = np.zeros(1 << 12, np.uint32)
 
     def _make_room(self, more: int) -> None:
-        """Enlarge the hash table until ``more`` pieces leave half of it free."""
+        """Enlarge the hash table until ``more`` pieces leave a quarter of it free."""
         size = len(self.key)
-        while size < 2 * (self.known + more):
+        while 3 * size < 4 * (self.known + more):
             size *= 2
         if size > len(self.key):
             held = np.flatnonzero(self.key)
