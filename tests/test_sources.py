@@ -33,7 +33,7 @@ def test_reads_typed_rows_in_file_order(spark):
                           "United Kingdom")
     assert got[1][7] is None  # customer NA
     assert got[2][4] is None and got[2][6] is None  # bad numbers become null, row kept
-    assert got[2][5] == "N/A" and got[2][3] == "\tcake stand "  # dates and text stay raw
+    assert got[2][5] is None and got[2][3] == "\tcake stand "  # text stays raw
     assert got[2][8] is None
 
 
@@ -78,3 +78,29 @@ def test_csv_export_rounds_numbers_and_keeps_quoted_line_breaks(spark, tmp_path)
     rows = read_invoice_csv(spark, str(path)).orderBy("line_no").collect()
     assert [(r.line_no, r.description, r.quantity, r.customer_id) for r in rows] == [
         (1, "TWO\nLINES", 3, 17850), (2, "PLAIN", None, 17851)]
+
+
+def test_splits_of_any_size_give_the_same_records(spark, tmp_path):
+    # made-up lines with commas, doubled quotes, line ends, blank lines between records and every text for a missing value
+    words = ["", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None"]
+    heading = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country,Note\n"
+    texts = ['"RED, ""BIG"" CUP\n\nSET"', "PLAIN", '"LONG ' + "X\n" * 300 + 'END"', '" padded "', '"\r\n"']
+    lines = [f"{i},A{i},{texts[i % 5]},{i},1/2/2023 8:00,1.5,{17850 + i}.0,{words[i % 11]},n\n" + "\n" * (i % 7 == 0) for i in range(200)]
+    for name, part in (("b", lines[120:]), ("a", lines[:120])):
+        (tmp_path / f"{name}.csv").write_bytes((heading + "".join(part)).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("700b", "5k", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = read_invoice_csv(spark, str(tmp_path)).orderBy("line_no").collect()
+            assert [(r.line_no, r.invoice_no, r.customer_id, r.country) for r in rows] == [
+                (i + 1, str(i), 17850 + i, None) for i in range(200)]
+            assert [r.description for r in rows[:5]] == [
+                'RED, "BIG" CUP\n\nSET', "PLAIN", "LONG " + "X\n" * 300 + "END", " padded ", "\r\n"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_missing_headings_of_the_export_are_named(spark):
+    with pytest.raises(ValueError, match="CustomerID, Description, InvoiceDate"):
+        read_invoice_csv(spark, _write("InvoiceNo,StockCode,Quantity,UnitPrice,Country\n1,2,3,4,UK\n"))

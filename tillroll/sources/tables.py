@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.sources.records import csv_records
+
 # The eight columns of the raw invoice-line export, in export order.
 SOURCE_COLUMNS = [
     "invoice_no", "stock_code", "description", "quantity",
@@ -127,47 +129,43 @@ def read_invoice_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread(read_table(spark, base_dir, "invoice_feed"))
 
 
-# Text tokens the CSV export uses for a missing value.
-CSV_NULL_TOKENS = ["NA", "NULL", "nan", "None", "N/A"]
+# Headings of the raw export and the column that each becomes.
+EXPORT_HEADINGS = {
+    "InvoiceNo": "invoice_no", "StockCode": "stock_code", "Description": "description", "Quantity": "quantity",
+    "InvoiceDate": "invoice_date", "UnitPrice": "unit_price", "CustomerID": "customer_id", "Country": "country",
+}
+
+# Texts that stand for a missing value in the export, besides an empty field.
+CSV_NULL_TOKENS = ["", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None"]
 
 
-def read_invoice_csv(spark: SparkSession, path: str, with_line_no: bool = True) -> DataFrame:
-    """Read a raw CSV export (header row, eight source columns) with a fixed schema.
+def read_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a raw CSV export with the headings ``InvoiceNo, StockCode, ...`` or the column names used here.
 
-    Numbers are parsed leniently: ``17850.0`` is a whole number, and a cell that is
-    not a number becomes null with the row kept.  Quoted text may hold line breaks, so
-    one file is read by one task; give large exports as several files.  ``line_no``
-    numbers rows in reading order (1-based): a first pass counts the rows of each
-    partition, and only those counts reach the driver.
+    Fields may be quoted and hold line breaks; other columns are ignored.  Text is kept as it is, outer white space
+    too.  Numbers are parsed leniently: ``17850.0`` is a whole number, and a cell that is not a number becomes null
+    with the row kept.  ``line_no`` numbers the records from 1 in file order.
     """
-    header = spark.read.option("header", True).csv(path).columns
-    require_columns(header, SOURCE_COLUMNS, path)
-    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    raw = (spark.read.schema(text_schema).option("header", True).option("escape", '"')
-           .option("multiLine", True).option("mode", "PERMISSIVE").csv(path))
-    cols = []
+    header, records = csv_records(spark, path)
+    named = dict(zip(SOURCE_COLUMNS, SOURCE_COLUMNS)) if set(SOURCE_COLUMNS) & set(header) else {
+        column: heading for heading, column in EXPORT_HEADINGS.items()}
+    require_columns(header, list(named.values()), path)
+    fields = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(header))])
+    options = {"quote": '"', "escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    record = F.from_csv(F.rtrim("record", F.lit("\r")), fields.simpleString().removeprefix("struct<").removesuffix(">").replace(":", " "), options)
+    raw = records.select(F.col("record_no").alias("line_no"), record.alias("cells"))
+    columns = [F.col("line_no")]
     for f in SOURCE_FIELDS:
-        c = F.col(f.name)
-        if f.name != "invoice_date":
-            c = F.when(c.isin(CSV_NULL_TOKENS), None).otherwise(c)
+        c = F.col("cells")[f"_{header.index(named[f.name])}"]
+        c = F.when(~c.isin(CSV_NULL_TOKENS), c)
         if isinstance(f.dataType, T.IntegralType):
             # whole numbers pass unchanged; others, such as 17850.0, are rounded
             c = F.coalesce(c.try_cast(f.dataType), F.round(c.try_cast("decimal(38,6)")).try_cast(f.dataType))
         elif not isinstance(f.dataType, T.StringType):
             c = c.try_cast(f.dataType)
-        cols.append(c.alias(f.name))
-    typed = raw.select(cols)
-    if not with_line_no:
-        return typed
-    placed = typed.withColumn("place", F.monotonically_increasing_id())  # partition number, then row within it
-    part = F.shiftright("place", 33).cast("int")
-    before, total = {}, 0
-    for number, n in sorted(map(tuple, placed.groupBy(part).count().collect())):
-        before[number], total = total, total + n
-    offsets = F.lit([before.get(i, 0) for i in range(max(before, default=0) + 1)]).cast("array<bigint>")
-    line_no = F.element_at(offsets, part + 1) + F.col("place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
-    numbered = placed.withColumn("line_no", line_no)
-    return numbered.select(*(F.col(f.name).cast(f.dataType) for f in INVOICE_LINES_SCHEMA))
+        columns.append(c.alias(f.name))
+    return raw.select(columns)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
