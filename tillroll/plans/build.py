@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from tillroll.operators import quality, reports, views
 from tillroll.operators.segments import SegmentModel, euclidean_silhouette, fit_segments, k_sweep, \
     standardised_features, _assign
 from tillroll.plans.context import LedgerContext, context
+from tillroll.plans.readonly import run_readonly
 from tillroll.session import work_dir
 
 log = logging.getLogger(__name__)
@@ -135,7 +135,11 @@ def fit_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return k_sweep(context(spark, data_dir).rfm())
+    """Measures of the clusterings for each K, also written as a CSV report."""
+    ctx = context(spark, data_dir)
+    sweep = write_parquet(k_sweep(ctx.rfm()), f"{ctx.run_dir()}/outputs/cluster_evaluation")
+    write_csv(sweep, f"{ctx.run_dir()}/outputs/cluster_evaluation_csv")
+    return sweep
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,6 +228,16 @@ def publish_tables(ctx: LedgerContext) -> dict[str, DataFrame]:
     return published
 
 
+def publish_transactions(ctx: LedgerContext) -> DataFrame:
+    """Register the ledger for SQL users as ``transactions``: one row per line, flags as 0/1 and timestamps as text.
+
+    A view over the stored ledger, so queries read only the columns and rows that they name.
+    """
+    transactions = ledger_ops.sql_transactions(ctx.ledger())
+    transactions.createOrReplaceTempView("transactions")
+    return transactions
+
+
 def publications(spark: SparkSession, data_dir: str) -> str:
     """Folder that lists where the summary tables of ``data_dir`` were published, by this and earlier sessions."""
     return f"{work_dir(spark)}/tillroll-published-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
@@ -257,42 +271,11 @@ def business_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ ad-hoc SQL
 
-# Text, quoted names and comments, none of which hold keywords of the statement.
-_OPAQUE = re.compile(r"""'(?:[^'\\]|\\.|'')*'|"(?:[^"\\]|\\.|"")*"|`(?:[^`]|``)*`|--[^\n]*|/\*.*?\*/""", re.S)
-# What can follow WITH and change data, and functions that call any Java method.
-_FORBIDDEN = re.compile(r"\b(INSERT\s+(INTO|OVERWRITE)|MERGE\s+(WITH\s+SCHEMA\s+EVOLUTION\s+)?INTO|DELETE\s+FROM|UPDATE\s+\S+\s+SET"
-                        r"|(TRY_)?REFLECT\s*\(|JAVA_METHOD\s*\()", re.I)
-# A table name of a data source, which would read any path.
-_PATH = re.compile(r"\b(CSV|JSON|PARQUET|ORC|TEXT|XML|AVRO|BINARYFILE|DELTA)\s*\.\s*`", re.I)
-
-
-def check_readonly(sql: str) -> str:
-    """Return the statement when it is one read-only SELECT/WITH query, else raise ValueError."""
-    text = sql.strip().rstrip(";").strip()
-    bare = _OPAQUE.sub(lambda m: {"-": " ", "/": " "}.get(m[0][0], m[0][0] * 2), text).strip()
-    if not re.match(r"(?i)(SELECT|WITH)\b", bare):
-        raise ValueError("only queries starting with SELECT or WITH are accepted")
-    if ";" in bare:
-        raise ValueError("only one statement is accepted")
-    unquoted = _OPAQUE.sub(lambda m: m[0].strip("`") if m[0][0] == "`" and re.fullmatch(r"`\w+`", m[0]) else " ", text)
-    if _FORBIDDEN.search(bare) or _FORBIDDEN.search(unquoted) or _PATH.search(bare):
-        raise ValueError("the statement changes data, calls Java or reads a path")
-    return text
-
-
 def list_tables(spark: SparkSession) -> list[str]:
     """Names of the registered summary tables, sorted."""
     return sorted(t.name for t in spark.catalog.listTables())
 
 
-def run_readonly(spark: SparkSession, sql: str, folder: str) -> DataFrame:
-    """Run a checked read-only query over the summary tables published under ``folder``."""
-    found = spark.sql(check_readonly(sql))
-    if outside := [f for f in found.inputFiles() if f"{folder.split(':', 1)[-1].lstrip('/')}/" not in f]:
-        raise ValueError(f"the query reads data that is not published: {outside[0]}")
-    return found
-
-
 EXAMPLE_QUERY = """
 WITH seg AS (SELECT segment, customers, value FROM segment_portfolio)
 SELECT s.segment, s.customers, s.value, r.avg_recency_days
@@ -302,7 +285,8 @@ ORDER BY s.value DESC
 
 
 def readonly_query(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_QUERY) -> DataFrame:
-    """Publish the summary tables, then answer a read-only query over them."""
+    """Publish the summary tables and the ledger, then answer a read-only query over them."""
     ctx = context(spark, data_dir)
     publish_tables(ctx)
+    publish_transactions(ctx)
     return run_readonly(spark, sql, ctx.run_dir())
