@@ -7,10 +7,10 @@ from tillroll.plans.context import context
 
 def test_changed_data_is_noticed(spark, small_dir, tmp_path):
     for table in ("invoice_lines", "segment_centroids", "feature_scaling"):
-        shutil.copy(f"{small_dir}/{table}.parquet", f"{tmp_path}/{table}.parquet")
+        shutil.copyfile(f"{small_dir}/{table}.parquet", f"{tmp_path}/{table}.parquet")
     before = context(spark, str(tmp_path))
     assert context(spark, f"{tmp_path}/") is before
     spark.read.parquet(f"{small_dir}/feature_scaling.parquet").limit(2).toPandas().to_parquet(
         f"{tmp_path}/new.parquet")
-    shutil.copy(f"{tmp_path}/new.parquet", f"{tmp_path}/feature_scaling.parquet")
+    shutil.copyfile(f"{tmp_path}/new.parquet", f"{tmp_path}/feature_scaling.parquet")
     assert context(spark, str(tmp_path)) is not before

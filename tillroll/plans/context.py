@@ -9,6 +9,7 @@ table are materialised the same way.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -16,37 +17,39 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tillroll.operators import affinity, ledger as ledger_ops, rfm as rfm_ops
 from tillroll.operators.segments import SegmentModel, customer_segments
 from tillroll.session import work_dir
-from tillroll.sources.tables import read_invoice_lines, read_table
+from tillroll.sources.tables import read_invoice_lines, read_table, table_path
 
 _CONTEXTS: dict[tuple[int, str, str], "LedgerContext"] = {}
 
 
 def _stamp(spark: SparkSession, data_dir: str) -> str:
-    """Latest change of the ledger and the segment model, as Spark sees it on any file system."""
-    seen = None
-    for table in ("invoice_lines", "segment_centroids", "feature_scaling"):
-        changed = spark.read.parquet(f"{data_dir}/{table}.parquet").select(
-            F.lit(table).alias("name"), "_metadata.file_path", "_metadata.file_modification_time")
-        seen = changed if seen is None else seen.unionByName(changed)
-    rows = seen.groupBy("name").agg(F.max("file_modification_time"), F.count_distinct("file_path"), F.count("*")).collect()
-    return str(sorted(map(tuple, rows)))
+    """Number, size and latest change of the files behind the ledger and the segment model, on any file system.
+
+    Spark lists the files; their rows are not read.
+    """
+    paths = [table_path(data_dir, table) for table in ("invoice_lines", "segment_centroids", "feature_scaling")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    seen = files.agg(F.count("*"), F.sum("length"), F.max("modificationTime"), F.sum(F.xxhash64("path", "modificationTime").cast("decimal(38,0)")))
+    return str(tuple(seen.first()))
 
 
 def context(spark: SparkSession, data_dir: str) -> "LedgerContext":
     """The cached context of this session for ``data_dir``."""
-    key = (id(spark), data_dir.rstrip("/"), _stamp(spark, data_dir))
+    stamp = _stamp(spark, data_dir)
+    key = (id(spark), data_dir.rstrip("/"), stamp)
     ctx = _CONTEXTS.get(key)
     if ctx is None:
-        ctx = LedgerContext(spark, data_dir)
+        ctx = LedgerContext(spark, data_dir, stamp=stamp)
         _CONTEXTS[key] = ctx
     return ctx
 
 
 class LedgerContext:
-    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True, stamp: str = ""):
         self.spark = spark
         self.data_dir = data_dir
         self.materialize = materialize
+        self.stamp = stamp
         self._frames: dict[str, DataFrame] = {}
         self._model: SegmentModel | None = None
         self._run_dir: str | None = None
@@ -60,6 +63,11 @@ class LedgerContext:
             self._run_dir = f"{work_dir(self.spark)}/tillroll-{uuid.uuid4().hex[:12]}"
         return self._run_dir
 
+    def lasting_dir(self, name: str) -> str:
+        """A folder that every session finds again for the same data, in the same version."""
+        known = hashlib.sha256(f"{self.data_dir.rstrip('/')} {self.stamp}".encode()).hexdigest()[:16]
+        return f"{work_dir(self.spark)}/tillroll-{name}-{known}"
+
     def _stored(self, name: str, build) -> DataFrame:
         if name not in self._frames:
             df = build()

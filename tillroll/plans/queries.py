@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import affinity, approx, ledger as ledger_ops, reports, views
+from tillroll.operators import affinity, approx, customers, ledger as ledger_ops, products, reports, views
 from tillroll.operators.segments import score_requests as score_probe_rows
 from tillroll.plans.context import context
 from tillroll.plans.build import (
@@ -19,7 +19,7 @@ from tillroll.plans.build import (
     quality_report, readonly_query, saved_filters, segment_k_sweep,
 )
 from tillroll.plans.streams import (
-    ingest_invoice_feed, merge_feed_into_customers, segment_migration, stream_batch_quality,
+    feed_ingest, ingest_invoice_feed, merge_feed_into_customers, segment_migration, stream_batch_quality,
     stream_hourly_revenue, stream_market_running_totals, stream_new_customers,
 )
 
@@ -62,6 +62,14 @@ def sql_transactions_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_ops.sql_transactions(context(spark, data_dir).ledger())
 
 
+def _on_ledger(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(context(spark, data_dir).enriched())
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
 # ------------------------------------------------------------------ customers and products
 
 def score_segment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +91,32 @@ def anchor_product_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.anchor_product_neighbors(ctx.enriched(), ctx.neighbors())
 
 
+product_master = _on_ledger(products.product_master)
+product_return_reasons = _on_ledger(products.product_return_reasons)
+bought_together = _on_ledger(products.bought_together)
+
+
+def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products that each identified customer has not bought yet, for mailings and win-back."""
+    ctx = context(spark, data_dir)
+    return customers.customer_recommendations(ctx.enriched(), ctx.neighbors())
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value expected from each customer over the next year, ranked for retention spend."""
+    return customers.customer_lifetime_value(context(spark, data_dir).rfm())
+
+
+def repurchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each customer buys in the next three weeks, set against the feed."""
+    return customers.scores_and_purchases(context(spark, data_dir).enriched(), feed_ingest(spark, data_dir).ledger_feed())
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units that each product will sell in each of the next three weeks, set against the feed."""
+    return products.demand_forecast(context(spark, data_dir).enriched(), feed_ingest(spark, data_dir).ledger_feed())
+
+
 def approx_product_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.approx_product_neighbors(context(spark, data_dir).enriched())
 
@@ -93,14 +127,6 @@ def neighbor_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ catalogue analyses
 
-def _on_ledger(fn):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(context(spark, data_dir).enriched())
-    job.__name__ = fn.__name__
-    job.__doc__ = fn.__doc__
-    return job
-
-
 def _on_segments(fn):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return fn(context(spark, data_dir).rfm_segments())
