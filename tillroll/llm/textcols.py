@@ -8,6 +8,9 @@ sums, multiplied by the inverse power of its start.
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,9 +92,20 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def give_back() -> None:
+    """Return freed memory to the system, since workers stay alive between tasks and several share a machine."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        with contextlib.suppress(AttributeError):  # C libraries other than GNU's have no such function
+            ctypes.CDLL(None).malloc_trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in order, in batches of about ``size`` bytes of text; a longer text comes alone."""
+    """The same rows in order, in batches of about ``size`` bytes of text; a longer text comes alone.
+
+    After the last one, memory that the task has freed goes back to the system.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -102,6 +116,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             end = min(max(end, at + 1), batch.num_rows)
             yield batch.slice(at, end - at)
             at = end
+        del batch
+    give_back()
 
 
 class Words:

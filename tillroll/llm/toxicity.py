@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tillroll.llm.storage import read_columns, stored
 from tillroll.llm.textcols import _LOWER, mix, prefix_hash, slices, span_hash, utf8
+from tillroll.llm.tokenizing import release
 
 ORDERS = (3, 4, 5)
 #: N-grams are hashed to this many features.
@@ -24,6 +25,8 @@ FEATURES = 1 << 18
 SELECTED = 4096
 #: Labelled texts that the classifier is fitted on at most, chosen by a hash of their id.
 SAMPLE = 20_000
+#: Bytes of text whose n-grams are made at a time; they take a hundred times as much memory.
+SLICE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,8 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Toxic and other texts that have each feature."""
     count = np.zeros((2, FEATURES), np.int64)
     everything = np.ones(FEATURES, bool)
-    for batch in slices(batches):
+    release()
+    for batch in slices(batches, size=SLICE):
         doc, feature = _ngrams(batch.column("text"), everything)
         toxic = batch.column("toxic").to_numpy()[doc]
         for kind in (0, 1):
@@ -88,7 +92,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     scale[found["feature"].to_numpy()[best].astype(np.int64)] = ratio[best]
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE):
             doc, feature = _ngrams(batch.column("text"), scale != 0)
             edges = np.searchsorted(doc, np.arange(batch.num_rows + 1)).tolist()
             yield pa.record_batch({"toxic": batch.column("toxic"), "features": pa.array(
@@ -129,7 +133,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; nothing else is read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        release()
+        for batch in slices(batches, size=SLICE):
             doc, feature = _ngrams(batch.column("text"), model.weights != 0)
             total = np.bincount(doc, model.weights[feature], batch.num_rows) + model.bias
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": 1 / (1 + np.exp(-np.clip(total, -50, 50)))})
