@@ -81,6 +81,31 @@ def test_near_duplicates_match_all_pairs(docs, texts, size):
     assert found == {i: (len(s), top[i], top[i] == i) for i, s in sets.items()}
 
 
+def test_texts_of_one_template_are_compared_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    draw = random.Random(8)
+    frame = [f"w{i}" for i in range(60)]  # a made-up template with five blanks; texts that differ in one are similar enough
+    texts = {}
+    for i in range(90):
+        words = list(frame)
+        for at in range(5, 50, 10):
+            words[at] = f"x{draw.randrange(4)}"
+        texts[i] = " ".join(words)
+    sets = {i: {tuple(t.split()[j:j + 4]) for j in range(57)} for i, t in texts.items()}
+    top = {i: i for i in sets}
+    changed = True
+    while changed:
+        changed = False
+        for a in sets:
+            for b in sets:
+                if top[a] != top[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    top[a] = top[b] = min(top[a], top[b])
+                    changed = True
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {i: c for i, (c,) in rows(near_duplicates.near_duplicates(docs, 4), "doc_id", "component_id").items()} == top
+    assert len(set(top.values())) > 5
+
+
 def test_repeated_runs_match_counts_of_all_windows(docs, texts):
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
     for size in (2, 35):
@@ -263,6 +288,32 @@ def test_deep_branches_have_verdicts_of_their_own(spark):
     assert (found[40], found[41]) == (("block",), ("allow",))
 
 
+def test_templates_match_a_walk_down_the_tree(spark, monkeypatch):
+    monkeypatch.setattr(url_templates, "VARIETY", 2)
+    draw = random.Random(6)
+    shapes = {(draw.choice("hk"), tuple(draw.choices("abcde", k=draw.randint(1, 5)))): draw.randint(1, 6) for _ in range(120)}
+    shapes["h", tuple("zzzz" * 50)] = 1  # one very deep path
+    want = {}
+
+    def walk(host, template, members, level):
+        ended = [m for m in members if len(m) == level]
+        want.update(((host, m), template) for m in ended)
+        below = [m for m in members if len(m) > level]
+        names = {m[level] for m in below}
+        variable = len(names) > 2 and sum(shapes[host, m] for m in below) < 3 * len(names)
+        for name in {"*"} if variable else names:
+            walk(host, f"{template}/{name}", [m for m in below if variable or m[level] == name], level + 1)
+
+    for host in "hk":
+        walk(host, "", [m for h, m in shapes if h == host], 0)
+    levels = []
+    kept = url_templates.stored
+    monkeypatch.setattr(url_templates, "stored", lambda df, name: levels.append(name) or kept(df, name))
+    table = spark.createDataFrame([(h, list(m), n) for (h, m), n in shapes.items()], "host string, shape array<string>, pages long")
+    assert {(r.host, tuple(r.shape)): r.template for r in url_templates._generalised(table).collect()} == want
+    assert len(levels) <= 6
+
+
 def test_empty_tables_give_empty_results(empty):
     spark = empty.sparkSession
     bpe, json = vocabulary("byte_bpe_50k.tiktoken"), vocabulary("byte_bpe_50k.json")

@@ -8,7 +8,8 @@ way count only after the full shingle sets confirm them.
 
 Work stays near-linear in groups of thousands of copies: documents with equal sets are one node;
 nodes that share a key are first linked along a chain; after that only nodes which the chain did not
-join to the rest of their key's group are compared with that group, in blocks.
+join to the rest of their key's group are compared with that group, one block of them with one block of
+the group at a time.  Sketches come first; shingle sets are fetched only for nodes with a likely partner.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ CHUNKS, PLACES = 7, 4
 SKETCH = 512
 #: Standard deviations by which the sketch of a pair at the threshold may fall short.
 MARGIN = 4.5
-#: Nodes of one key's group that are compared in one task.
-BLOCK = 1024
+#: Nodes on each side of a comparison in one task.
+BLOCK = 2048
+
+#: A node's part in the comparison of two blocks of a key's group.
+TILE = ["key", "seeking", "block", "id", "component", "stray", "seeks", "home"]
 
 _FACTORS = np.random.default_rng(4).integers(0, 1 << 63, CHUNKS * PLACES + SKETCH, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -136,27 +140,44 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, last_id = keys[-1:], ids[-1:]
 
 
-def _compare(percent: int):
+def _partners(group: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each seeking node of a block pair, the nodes of other components that its sketch finds likely, best first."""
     similarity = percent / 100
     least = similarity - MARGIN * (similarity * (1 - similarity) / SKETCH) ** 0.5
+    ids, labels, stray, seeks, home = (group[c].to_numpy() for c in ("id", "component", "stray", "seeks", "home"))
+    sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(ids), SKETCH)
+    signature = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint16).reshape(len(ids), -1).astype(np.int64)
+    place = int(group["key"][0].as_py()) >> 48
+    earlier = np.stack([_key(signature, p) for p in range(place)], 1) if place else np.zeros((len(ids), 0), np.int64)
+    for x in np.flatnonzero(seeks):
+        # pairs of strays count once, where the larger one is at home, and each pair only under its first common key
+        others = np.flatnonzero(home & (labels != labels[x]) & (~stray | (ids > ids[x])))
+        same = np.count_nonzero(sketch[others] == sketch[x], axis=1)
+        others = others[np.argsort(-same, kind="stable")[:np.count_nonzero(same >= least * SKETCH)]]
+        yield x, others[~(earlier[others] == earlier[x]).any(axis=1)]
+
+
+def _likely(percent: int):
+    def run(group: pa.Table) -> pa.Table:
+        """The nodes of a block pair that have a likely partner there."""
+        group = group.combine_chunks()
+        found = np.zeros(group.num_rows, bool)
+        for x, others in _partners(group, percent):
+            found[others] = True
+            found[x] |= len(others) > 0
+        return group.filter(pa.array(found)).select(TILE)
+    return run
+
 
+def _compare(percent: int):
     def run(group: pa.Table) -> pa.Table:
-        """Links between one key's stray nodes and the nodes of one block, one for each other component."""
+        """Links from the seeking nodes of a block pair, one for each other component."""
         group = group.combine_chunks()
-        ids, labels, stray, home = (group[c].to_numpy() for c in ("id", "component", "stray", "home"))
-        sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(ids), SKETCH)
-        signature = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint16).reshape(len(ids), -1).astype(np.int64)
+        ids, labels = group["id"].to_numpy(), group["component"].to_numpy()
         sets = group["shingles"].combine_chunks()
         values, at = sets.flatten().to_numpy(), np.concatenate(([0], np.cumsum(sets.value_lengths().to_numpy())))
-        place = int(group["key"][0].as_py()) >> 48
-        earlier = np.stack([_key(signature, p) for p in range(place)], 1) if place else np.zeros((len(ids), 0), np.int64)
         links = []
-        for x in np.flatnonzero(stray):
-            # pairs of strays count once, in the home block of the larger one, and each pair only under its first common key
-            others = np.flatnonzero(home & (labels != labels[x]) & (~stray | (ids > ids[x])))
-            same = np.count_nonzero(sketch[others] == sketch[x], axis=1)
-            others = others[np.argsort(-same, kind="stable")[:np.count_nonzero(same >= least * SKETCH)]]
-            others = others[~(earlier[others] == earlier[x]).any(axis=1)]
+        for x, others in _partners(group, percent):
             own, joined = values[at[x]:at[x + 1]], set()
             for y in others.tolist():  # the most similar first, until the component is reached
                 if labels[y] not in joined:
@@ -207,15 +228,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     labelled = stored(members.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")),
                       "labelled")
     by_label = labelled.groupBy("key", "component").agg(F.count("*").alias("n"))
-    split = by_label.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                        F.sum("n").alias("n"), F.count("*").alias("labels")).where("labels > 1")
-    stray = F.col("component") != F.col("main")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    home = F.pmod(F.xxhash64("id"), blocks)
-    rest = labelled.join(split, "key").withColumns({"stray": stray, "at": home}).withColumn(
-        "block", F.explode(F.when(F.col("stray"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array("at"))))
-    rest = rest.withColumn("home", F.col("block") == F.col("at")).select("key", "block", "id", "component", "stray", "home")
-    more = stored(rest.join(sets, "id").groupBy("key", "block").applyInArrow(_compare(percent), "a long, b long"), "more_links")
+    largest = F.max(F.struct("n", "component"))
+    split = by_label.groupBy("key").agg(largest["component"].alias("main"), F.sum("n").alias("n"),
+                                        (F.sum("n") - largest["n"]).alias("strays")).where("strays > 0")
+    # each block of strays meets each block of the whole group
+    upto = lambda n: F.sequence(F.lit(0).cast("long"), F.ceil(F.col(n) / BLOCK) - 1)
+    place = lambda n: F.pmod(F.xxhash64("id"), F.ceil(F.col(n) / BLOCK))
+    tile = lambda seeking, block: F.struct(seeking.alias("seeking"), block.alias("block"))
+    as_home = F.transform(upto("strays"), lambda seeking: tile(seeking, F.col("at")))
+    as_stray = F.transform(upto("n"), lambda block: tile(F.col("from"), block))
+    rest = labelled.join(split, "key").withColumns(
+        {"stray": F.col("component") != F.col("main"), "at": place("n"), "from": place("strays")}).withColumn(
+        "tile", F.explode(F.when(F.col("stray"), F.array_union(as_home, as_stray)).otherwise(as_home))).select("*", "tile.*")
+    rest = rest.withColumns({"seeks": F.col("stray") & (F.col("seeking") == F.col("from")), "home": F.col("block") == F.col("at")})
+    tiles = ["key", "seeking", "block"]
+    likely = stored(rest.select(TILE).join(sets.select("id", "sketch", "signature"), "id").groupBy(tiles).applyInArrow(
+        _likely(percent), rest.select(TILE).schema), "likely")
+    more = stored(likely.join(sets, "id").groupBy(tiles).applyInArrow(_compare(percent), "a long, b long"), "more_links")
     found = components(links.unionByName(more)) if not more.isEmpty() else found
 
     labels = nodes.join(found, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))

@@ -7,6 +7,8 @@ differ by more than chance are merged, and a template is blocked if its smoothed
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tillroll.llm.storage import read_columns, stored
@@ -50,19 +52,29 @@ def _shape(path: Column) -> Column:
 
 
 def _generalised(shapes: DataFrame) -> DataFrame:
-    """Add ``template``: the segments of each shape with variable levels as wildcards, from the root down."""
-    tree = shapes.withColumn("template", F.lit(""))
-    depth = shapes.agg(F.max(F.size("shape"))).first()[0] or 0
-    for level in range(1, depth + 1):
-        segment = F.get("shape", F.lit(level - 1))
-        variety = tree.where(segment.isNotNull()).groupBy("host", "template", segment.alias("segment")).agg(F.sum("pages").alias("pages"))
-        variable = variety.groupBy("host", "template").agg(
-            ((F.count("*") > VARIETY) & (F.sum("pages") < REPEATS * F.count("*"))).alias("variable"))
-        tree = tree.join(variable, ["host", "template"], "left").withColumn("template", F.when(
-            segment.isNull(), F.col("template")).otherwise(F.concat(
-                "template", F.lit("/"), F.when(F.col("variable"), F.lit("*")).otherwise(segment)))).drop("variable")
-        tree = stored(tree, f"level_{level}")  # or the plan would double with each level
-    return tree
+    """Add ``template``: the segments of each shape with variable levels as wildcards, from the root down.
+
+    A branch of up to ``VARIETY`` shapes cannot vary at any level below, so its shapes are templates as they are.
+    Only larger branches are followed down, and each level reads nothing but those.
+    """
+    finished: list[DataFrame] = []
+    growing, level = shapes.withColumn("template", F.lit("")), 1
+    while True:
+        segment = F.element_at("shape", level)
+        variety = growing.groupBy("host", "template", segment.alias("segment")).agg(
+            F.sum("pages").alias("pages"), F.count("*").alias("size"))
+        branches = variety.groupBy("host", "template").agg(
+            ((F.count("*") > VARIETY) & (F.sum("pages") < REPEATS * F.count("*"))).alias("variable"),
+            (F.sum("size") <= VARIETY).alias("small"))
+        rest = F.array_join(F.slice("shape", F.lit(level), F.size("shape")), "/")
+        grown = F.when(F.col("small"), rest).when(F.col("variable"), F.lit("*")).otherwise(segment)
+        tree = stored(growing.join(branches, ["host", "template"]).select(
+            *shapes.columns, F.concat("template", F.lit("/"), grown).alias("template"),
+            (~F.col("small") & (F.size("shape") > level)).alias("growing")), f"level_{level}")  # or the plan would double with each level
+        finished.append(tree.where("not growing").drop("growing"))
+        growing, level = tree.where("growing").drop("growing"), level + 1
+        if growing.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
