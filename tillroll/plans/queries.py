@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import affinity, approx, customers, ledger as ledger_ops, products, reports, views
+from tillroll.operators import affinity, approx, customers, history, ledger as ledger_ops, products, reports, views
 from tillroll.operators.segments import score_requests as score_probe_rows
 from tillroll.plans.context import context
 from tillroll.plans.build import (
@@ -117,6 +117,26 @@ def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.demand_forecast(context(spark, data_dir).enriched(), feed_ingest(spark, data_dir).ledger_feed())
 
 
+revenue_bridge = _on_ledger(history.revenue_bridge)
+
+
+def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's value measures and segment at the end of each month."""
+    ctx = context(spark, data_dir)
+    return history.segment_history(ctx.enriched(), ctx.model())
+
+
+def month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed months that late lines of the feed change, delivery by delivery."""
+    return history.month_restatements(context(spark, data_dir).enriched(), feed_ingest(spark, data_dir).ledger_feed())
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations and best-sellers held against what the feed shows customers bought next."""
+    ctx = context(spark, data_dir)
+    return history.recommendation_backtest(ctx.enriched(), ctx.neighbors(), feed_ingest(spark, data_dir).ledger_feed())
+
+
 def approx_product_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.approx_product_neighbors(context(spark, data_dir).enriched())
 
