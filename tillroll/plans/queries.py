@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import affinity, approx, customers, history, ledger as ledger_ops, products, reports, views
+from tillroll.operators import affinity, approx, customers, history, leads, ledger as ledger_ops, products, reports, views
 from tillroll.operators.segments import score_requests as score_probe_rows
 from tillroll.plans.context import context
 from tillroll.plans.build import (
@@ -189,6 +189,12 @@ def view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.view_kpis(saved_filters(context(spark, data_dir)), context(spark, data_dir).ledger())
 
 
+def view_lead_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What leads each of fifteen analyses under every saved filter."""
+    ctx = context(spark, data_dir)
+    return leads.view_lead_findings(saved_filters(ctx), ctx.ledger(), ctx.rfm_segments())
+
+
 def view_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.view_monthly_trend(saved_filters(context(spark, data_dir)), context(spark, data_dir).ledger())
 
