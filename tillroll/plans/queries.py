@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import affinity, approx, customers, history, leads, ledger as ledger_ops, products, reports, views
+from tillroll.operators import affinity, approx, customers, families, history, leads, ledger as ledger_ops, products, reports, views
 from tillroll.operators.segments import score_requests as score_probe_rows
 from tillroll.plans.context import context
 from tillroll.plans.build import (
@@ -137,6 +137,12 @@ def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.recommendation_backtest(ctx.enriched(), ctx.neighbors(), feed_ingest(spark, data_dir).ledger_feed())
 
 
+def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products grouped by who buys them, for assortment and campaign planning."""
+    ctx = context(spark, data_dir)
+    return families.product_families(ctx.enriched(), ctx.neighbors())
+
+
 def approx_product_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.approx_product_neighbors(context(spark, data_dir).enriched())
 

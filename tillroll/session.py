@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -58,6 +60,17 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def written(df: DataFrame) -> DataFrame:
+    """The rows as a table of their own in the shared folder.
+
+    For jobs that go in rounds: a plan read back starts anew and knows its size, while plans built on
+    checkpoints carry along what Spark inferred in all earlier rounds.
+    """
+    path = f"{work_dir(df.sparkSession)}/tillroll-round-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
