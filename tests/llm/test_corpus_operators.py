@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tillroll.llm import (byte_bpe, fertility, near_duplicates, packing, phrase_fingerprints, substring_duplicates,
+from tillroll.llm import (byte_bpe, fertility, near_duplicates, occurrences, packing, phrase_fingerprints, substring_duplicates,
                           suffix_duplicates, token_files, tokenizing, toxicity, url_templates)
 from tillroll.llm.storage import work_dir
 from tillroll.llm.tokenizing import vocabulary
@@ -130,6 +130,38 @@ def test_earlier_strings_match_a_set_of_all_strings(docs, texts):
     assert {i: (*v[:3], bytes(v[3])) for i, v in found.items()} == want
 
 
+def test_places_with_one_hash_by_chance_do_not_repeat():
+    hashes, docs = np.array([5, 5, 5, 9, 9], np.uint64), np.array([1, 2, 3, 4, 5])
+    checks = np.array([1, 2, 1, 3, 4], np.uint64)
+
+    def found(*pieces, checked=True):
+        sent = [b for own in pieces for b in occurrences.send(hashes[own], docs[own], docs[own], 1, *[checks[own]] * checked)]
+        return sorted(occurrences.joined(pa.chunked_array([b.column("docs") for b in occurrences._meet(1)(iter(sent))]), np.int64))
+
+    assert found(slice(0, 5)) == found(slice(0, 2), slice(2, 5)) == [1, 3]
+    assert found(slice(0, 5), checked=False) == found(slice(0, 2), slice(2, 5), checked=False) == [1, 2, 3, 4, 5]
+
+
+def test_strings_with_one_hash_are_told_apart_by_their_bytes(monkeypatch):
+    draw = random.Random(3)
+    near = [bytes(draw.choice(b"ab") for _ in range(4)) for _ in range(80)]
+    rows = pa.record_batch({"part": pa.array([0] * 40, pa.int32()), "anchor": [7] * 40, "doc_id": range(40),
+                            "position": pa.array([4] * 40, pa.int32()), "before": pa.array(near[:40], pa.binary()),
+                            "after": pa.array([b"the same anchor." + x for x in near[40:]], pa.binary())})
+
+    def windows():
+        out = set()
+        for batch in suffix_duplicates._compare(20, 1)(iter([rows])):
+            out |= set(zip(occurrences.joined(batch.column("docs"), np.int64).tolist(), occurrences.joined(batch.column("positions"), np.int32).tolist()))
+        return out
+
+    texts = [a + b"the same anchor." + b for a, b in zip(near[:40], near[40:])]
+    plain = {(i, at) for i, x in enumerate(texts) for at in range(5) if any(x[at:at + 20] == y[at:at + 20] for y in texts[:i])}
+    assert windows() == plain
+    monkeypatch.setattr(suffix_duplicates, "mix", lambda h: h * np.uint64(0))  # every string has the same hash
+    assert windows() == plain
+
+
 def test_suffix_order_is_the_sorted_order():
     text = np.random.default_rng(1).integers(97, 99, 400).astype(np.uint8)
     starts = np.arange(0, 360)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tillroll.llm.textcols import mix
 
-SENT = "part int, settled boolean, hashes binary, docs binary, positions binary, known binary"
+SENT = "part int, settled boolean, hashes binary, docs binary, positions binary, known binary, checks binary"
 HOMEWARD = "part int, docs binary, positions binary"
 FOUND = "doc_id long, positions binary"
 
@@ -33,15 +33,30 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(keys)))
 
 
+def _alike(hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order by hash, and by second hash where there is one; first index and length of each run of equal ones."""
+    if not len(checks):
+        order = np.argsort(hashes)
+        return order, *runs(hashes[order])
+    order = np.lexsort((checks, hashes))
+    hashes, checks = hashes[order], checks[order]
+    return order, *runs(np.cumsum(np.concatenate(([False], (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])))))
+
+
 def packed(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values).tobytes()
 
 
-def send(hashes: np.ndarray, docs: np.ndarray, positions: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-    """One slice's places, by part; those whose hash repeats in the slice are settled."""
-    order = np.argsort(hashes)
+def send(hashes: np.ndarray, docs: np.ndarray, positions: np.ndarray, parts: int,
+         checks: np.ndarray = np.zeros(0, np.uint64)) -> Iterator[pa.RecordBatch]:
+    """One slice's places, by part; those whose hash repeats in the slice are settled.
+
+    With ``checks``, a second hash of each place, only places with both hashes equal count as repeated.  A job
+    needs it where nothing later looks at the text again: among 10^12 places, many share one hash by chance.
+    """
+    order, first, length = _alike(hashes, checks)
     hashes, docs, positions = hashes[order], docs[order], positions[order].astype(np.int32)
-    first, length = runs(hashes)
+    checks = checks[order] if len(checks) else checks
     again = np.repeat(length > 1, length)
     part = (hashes[first] % np.uint64(parts)).astype(np.int32)
     by_part = np.argsort(part, kind="stable")
@@ -49,13 +64,14 @@ def send(hashes: np.ndarray, docs: np.ndarray, positions: np.ndarray, parts: int
     rows = []
     for a, n in zip(at.tolist(), count.tolist()):
         own = first[by_part[a:a + n]]
-        rows.append((int(part[by_part[a]]), False, packed(hashes[own]), packed(docs[own]), packed(positions[own]), packed(again[own])))
+        rows.append((int(part[by_part[a]]), False, packed(hashes[own]), packed(docs[own]), packed(positions[own]), packed(again[own]),
+                     packed(checks[own]) if len(checks) else b""))
     if again.any():
-        rows.append((int(part[0]), True, b"", packed(docs[again]), packed(positions[again]), b""))
+        rows.append((int(part[0]), True, b"", packed(docs[again]), packed(positions[again]), b"", b""))
     if rows:
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (
-            pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary(), pa.binary()))],
-            ["part", "settled", "hashes", "docs", "positions", "known"])
+            pa.int32(), pa.bool_(), *[pa.binary()] * 5))],
+            ["part", "settled", "hashes", "docs", "positions", "known", "checks"])
 
 
 def by_document(docs: np.ndarray, positions: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -97,11 +113,10 @@ def _meet(parts: int):
             settled = batch.filter(batch.column("settled"))
             yield from homeward(joined(settled.column("docs"), np.int64), joined(settled.column("positions"), np.int32), parts)
             got.append(tuple(joined(batch.filter(pa.compute.invert(batch.column("settled"))).column(c), t) for c, t in (
-                ("hashes", np.uint64), ("docs", np.int64), ("positions", np.int32), ("known", np.bool_))))
+                ("hashes", np.uint64), ("docs", np.int64), ("positions", np.int32), ("known", np.bool_), ("checks", np.uint64))))
         if got:
-            hashes, docs, positions, known = map(np.concatenate, zip(*got))
-            order = np.argsort(hashes)
-            length = runs(hashes[order])[1]
+            hashes, docs, positions, known, checks = map(np.concatenate, zip(*got))
+            order, _, length = _alike(hashes, checks)
             found = order[np.repeat(length > 1, length)]
             # those known to repeat were settled where they came from
             found = found[~known[found]]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillroll.llm.occurrences import SENT, parts_of, repeated, send
 from tillroll.llm.storage import read_columns, stored
-from tillroll.llm.textcols import Words, slices, window_hash
+from tillroll.llm.textcols import Words, mix, slices, window_hash
 
 
 def least_in_reach(hashes: np.ndarray, reach: int) -> np.ndarray:
@@ -58,7 +58,9 @@ def _level(size: int, length: int, before: int, parts: int):
             windows = window_hash(hashes, length)
             own = np.unique(least_in_reach(windows, size - length + 1)[whole])
             docs = words.doc[own]
-            yield from send(windows[own], batch.column("doc_id").to_numpy()[docs], own - words.first[docs], parts)
+            # words go by what the last level finds, so there a second hash has to agree
+            checks = window_hash(mix(hashes), length)[own] if length == size else own[:0].astype(np.uint64)
+            yield from send(windows[own], batch.column("doc_id").to_numpy()[docs], own - words.first[docs], parts, checks)
     return run
 
 

@@ -210,10 +210,14 @@ def _compare(size: int, parts: int):
             mine = valid[alike]
             later = docs[mine] > docs[least]
             mine, least = mine[later], least[later]
-            if not (np.array_equal(before[mine, size - ANCHOR - lead:], before[least, size - ANCHOR - lead:])
-                    and np.array_equal(after[mine, :size - lead], after[least, :size - lead])):
-                raise ArithmeticError("two different strings have one hash; run again with other byte values")
-            found[mine, lead] = True
+            same = ((before[mine, size - ANCHOR - lead:] == before[least, size - ANCHOR - lead:]).all(axis=1)
+                    & (after[mine, :size - lead] == after[least, :size - lead]).all(axis=1))
+            found[mine[same], lead] = True
+            if not same.all():  # different strings have one hash: look for the others' first documents by their bytes
+                earliest: dict[bytes, int] = {}
+                for row in valid[np.isin(key, key[np.isin(valid, mine[~same])])].tolist():  # ascending documents
+                    string = before[row, size - ANCHOR - lead:].tobytes() + after[row, :size - lead].tobytes()
+                    found[row, lead] = docs[row] > earliest.setdefault(string, docs[row])
         home = home_of(docs, parts)
         by_home = np.argsort(home, kind="stable")
         for a, n in zip(*(x.tolist() for x in runs(home[by_home]))):
