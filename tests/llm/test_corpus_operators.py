@@ -5,6 +5,7 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -142,6 +143,29 @@ def test_places_with_one_hash_by_chance_do_not_repeat():
     assert found(slice(0, 5), checked=False) == found(slice(0, 2), slice(2, 5), checked=False) == [1, 2, 3, 4, 5]
 
 
+def test_a_phrase_in_very_many_texts_is_compared_in_bounded_pieces():
+    draw, n = np.random.default_rng(3), 60_000
+    # made-up surroundings of one phrase
+    sides = draw.integers(97, 99, (n, 2, 6), np.uint8)
+    table = pa.table({"anchor": pa.array([7] * n, pa.int64()), "doc_id": draw.permutation(n), "position": pa.array([34] * n, pa.int32()),
+                      "before": pa.array([b"-" * 28 + x.tobytes() for x in sides[:, 0]], pa.binary()),
+                      "after": pa.array([b"an anchor phrase" + x.tobytes() + b"-" * 28 for x in sides[:, 1]], pa.binary())})
+    firsts: dict[tuple[int, bytes], int] = {}
+    rows = list(zip(table["doc_id"].to_pylist(), table["before"].to_pylist(), table["after"].to_pylist()))
+    for doc, before, after in sorted(rows):
+        for lead in range(35):
+            firsts.setdefault((lead, before[34 - lead:] + after[:50 - lead]), doc)
+    tracemalloc.start()
+    found = list(suffix_duplicates._compare(50, 1)(iter(table.to_batches(10_000))))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6  # all at once take over 1,000 bytes for each place
+    docs, positions = (np.concatenate([occurrences.joined(x.column(c), t) for x in found]) for c, t in (("docs", np.int64), ("positions", np.int32)))
+    assert len(docs) == 35 * n - len(firsts)
+    assert set(zip(docs.tolist(), positions.tolist())) == {
+        (doc, 34 - lead) for doc, before, after in rows for lead in range(35) if firsts[lead, before[34 - lead:] + after[:50 - lead]] < doc}
+
+
 def test_strings_with_one_hash_are_told_apart_by_their_bytes(monkeypatch):
     draw = random.Random(3)
     near = [bytes(draw.choice(b"ab") for _ in range(4)) for _ in range(80)]

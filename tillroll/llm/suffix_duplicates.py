@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillroll.llm.occurrences import (HOMEWARD, SENT, gathered, home_of, homeward, joined, packed, parts_of, repeated, runs,
+from tillroll.llm.occurrences import (HOMEWARD, SENT, gathered, homeward, joined, packed, parts_of, repeated, runs,
                                       send)
 from tillroll.llm.storage import discard, read_columns, stored
 from tillroll.llm.substring_duplicates import least_in_reach, marked
@@ -25,6 +25,12 @@ from tillroll.llm.textcols import byte_values, mix, powers, prefix_hash, slices,
 #: Bytes of an anchor.
 ANCHOR = 16
 
+#: Surroundings that are compared at once; a comparison takes some 1,500 bytes for each.
+PIECE = 1 << 14
+
+#: Windows that a task holds back, to send them on together.
+HELD = 1 << 19
+
 _AROUND = "part int, anchors binary, around binary, docs binary, positions binary"
 _SIFTED = f"{HOMEWARD}, covered boolean"
 _CONTEXT = "part int, anchor long, doc_id long, position int, before binary, after binary"
@@ -182,48 +188,103 @@ def _padded(column: pa.Array, width: int, right: bool) -> tuple[np.ndarray, np.n
     return out, np.fromiter(map(len, values), np.int64, len(values))
 
 
-def _compare(size: int, parts: int):
-    """Windows of ``size`` bytes around an anchor that a smaller document has at the same anchor."""
+def _whole_anchors(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Rows sorted by anchor as tables of about ``rows`` rows, or more where a single anchor has more."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        anchors = batch.column("anchor").to_numpy()
+        last = int(np.searchsorted(anchors, anchors[-1]))
+        ends = last > 0 or bool(held) and held[-1].column("anchor")[-1].as_py() != anchors[0]
+        if ends and sum(x.num_rows for x in held) + last >= rows:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held, batch = [], batch.slice(last)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _pieces(table: pa.Table, size: int, rows: int, least: int, most: int) -> Iterator[tuple[pa.Table, int, int]]:
+    """Pieces of at most ``rows`` rows, and one, in which equal windows meet; with the windows to compare in each.
+
+    A window is named by its number of bytes before the anchor, from ``least`` to ``most``.  Where an anchor has too
+    many surroundings, half of its windows share more bytes than the anchor: rows that differ in these stand apart.
+    """
+    if table.num_rows <= rows:
+        yield table, least, most
+    elif least == most:  # all have this one window, so each has only to meet the smallest document
+        table = table.sort_by("doc_id")
+        for at in range(1, table.num_rows, rows):
+            yield pa.concat_tables([table.slice(0, 1), table.slice(at, rows)]), least, most
+    else:
+        middle = (least + most) // 2
+        for low, high in ((least, middle), (middle + 1, most)):
+            long = pa.compute.and_(pa.compute.greater_equal(pa.compute.binary_length(table["before"]), low),
+                                   pa.compute.greater_equal(pa.compute.binary_length(table["after"]), size - high))
+            able = table.filter(long)
+            shared = pa.compute.binary_join_element_wise(
+                pa.compute.binary_slice(able["before"], -low) if low else pa.scalar(b"", pa.binary()),
+                pa.compute.binary_slice(able["after"], 0, size - high), pa.scalar(b"", pa.binary()))
+            order = pa.compute.sort_indices(shared)
+            able, shared = able.take(order), shared.take(order)
+            n = able.num_rows
+            new = np.flatnonzero(pa.compute.not_equal(shared.slice(1), shared.slice(0, n - 1)).to_numpy()) + 1 if n else []
+            edges, at = np.concatenate(([0], new, [n])).astype(np.int64), 0
+            while edges[at] < n:
+                end = max(at + 1, int(np.searchsorted(edges, edges[at] + rows, "right")) - 1)
+                yield from _pieces(able.slice(edges[at], edges[end] - edges[at]), size, rows, low, high)
+                at = end
+
+
+def _earlier_windows(table: pa.Table, size: int, least: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and places of the windows that a smaller document has at the same anchor."""
+    table = table.sort_by("doc_id").combine_chunks()
+    docs, positions = table["doc_id"].to_numpy(), table["position"].to_numpy()
+    after, n_after = _padded(table["after"], size, False)
+    before, n_before = _padded(table["before"], size - ANCHOR, True)
+    order, shared = suffix_order(np.concatenate([after.ravel(), np.zeros(size, np.uint8)]), np.arange(len(docs)) * size, size,
+                                 table["anchor"].to_numpy())
+    # hash of the bytes before the anchor, from the anchor outwards
+    outward = np.zeros((len(docs), size - ANCHOR + 1), np.uint64)
+    weights = np.random.default_rng(8).integers(0, 1 << 63, size - ANCHOR, np.uint64) * np.uint64(2) + np.uint64(1)
+    np.cumsum(byte_values(before[:, ::-1]) * weights, axis=1, out=outward[:, 1:])
+    rank = np.zeros(len(docs), np.uint64)
+    found = np.zeros((len(docs), size - ANCHOR + 1), bool)
+    for lead in range(least, most + 1):
+        rank[order] = np.concatenate(([0], np.cumsum(shared < size - lead)))
+        valid = np.flatnonzero((n_before >= lead) & (n_after >= size - lead))
+        key = mix(mix(rank[valid]) + outward[valid, lead])
+        alike = np.argsort(key, kind="stable")  # stable: the smallest document comes first
+        first, length = runs(key[alike])
+        smallest = valid[np.repeat(alike[first], length)]
+        mine = valid[alike]
+        later = docs[mine] > docs[smallest]
+        mine, smallest = mine[later], smallest[later]
+        same = ((before[mine, size - ANCHOR - lead:] == before[smallest, size - ANCHOR - lead:]).all(axis=1)
+                & (after[mine, :size - lead] == after[smallest, :size - lead]).all(axis=1))
+        found[mine[same], lead] = True
+        if not same.all():  # different strings have one hash: look for the others' first documents by their bytes
+            earliest: dict[bytes, int] = {}
+            for row in valid[np.isin(key, key[np.isin(valid, mine[~same])])].tolist():  # ascending documents
+                string = before[row, size - ANCHOR - lead:].tobytes() + after[row, :size - lead].tobytes()
+                found[row, lead] = docs[row] > earliest.setdefault(string, docs[row])
+    at, lead = np.nonzero(found)
+    return docs[at], (positions[at] - lead).astype(np.int32)
+
+
+def _compare(size: int, parts: int, rows: int = PIECE):
+    """Windows of ``size`` bytes around an anchor that a smaller document has at the same anchor; rows come sorted by anchor."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = [batch for batch in batches if batch.num_rows]
-        if not got:
-            return
-        table = pa.Table.from_batches(got).sort_by("doc_id").combine_chunks()
-        docs, positions = table["doc_id"].to_numpy(), table["position"].to_numpy()
-        after, n_after = _padded(table["after"], size, False)
-        before, n_before = _padded(table["before"], size - ANCHOR, True)
-        order, shared = suffix_order(np.concatenate([after.ravel(), np.zeros(size, np.uint8)]), np.arange(len(docs)) * size, size,
-                                     table["anchor"].to_numpy())
-        # hash of the bytes before the anchor, from the anchor outwards
-        outward = np.zeros((len(docs), size - ANCHOR + 1), np.uint64)
-        weights = np.random.default_rng(8).integers(0, 1 << 63, size - ANCHOR, np.uint64) * np.uint64(2) + np.uint64(1)
-        np.cumsum(byte_values(before[:, ::-1]) * weights, axis=1, out=outward[:, 1:])
-        rank = np.zeros(len(docs), np.uint64)
-        found = np.zeros((len(docs), size - ANCHOR + 1), bool)
-        for lead in range(size - ANCHOR + 1):
-            rank[order] = np.concatenate(([0], np.cumsum(shared < size - lead)))
-            valid = np.flatnonzero((n_before >= lead) & (n_after >= size - lead))
-            key = mix(mix(rank[valid]) + outward[valid, lead])
-            alike = np.argsort(key, kind="stable")  # stable: the smallest document comes first
-            first, length = runs(key[alike])
-            least = valid[np.repeat(alike[first], length)]
-            mine = valid[alike]
-            later = docs[mine] > docs[least]
-            mine, least = mine[later], least[later]
-            same = ((before[mine, size - ANCHOR - lead:] == before[least, size - ANCHOR - lead:]).all(axis=1)
-                    & (after[mine, :size - lead] == after[least, :size - lead]).all(axis=1))
-            found[mine[same], lead] = True
-            if not same.all():  # different strings have one hash: look for the others' first documents by their bytes
-                earliest: dict[bytes, int] = {}
-                for row in valid[np.isin(key, key[np.isin(valid, mine[~same])])].tolist():  # ascending documents
-                    string = before[row, size - ANCHOR - lead:].tobytes() + after[row, :size - lead].tobytes()
-                    found[row, lead] = docs[row] > earliest.setdefault(string, docs[row])
-        home = home_of(docs, parts)
-        by_home = np.argsort(home, kind="stable")
-        for a, n in zip(*(x.tolist() for x in runs(home[by_home]))):
-            own = by_home[a:a + n]
-            at, lead = np.nonzero(found[own])
-            yield from homeward(docs[own[at]], (positions[own[at]] - lead).astype(np.int32), parts)
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for table in _whole_anchors(batches, rows // 2):
+            for piece in _pieces(table, size, rows, 0, size - ANCHOR):
+                held.append(_earlier_windows(piece[0], size, *piece[1:]))
+                if sum(len(docs) for docs, _ in held) >= HELD:
+                    yield from homeward(*map(np.concatenate, zip(*held)), parts)
+                    held = []
+        if held:
+            yield from homeward(*map(np.concatenate, zip(*held)), parts)
     return run
 
 
@@ -269,7 +330,8 @@ def remove_earlier_strings(docs: DataFrame, size: int = 50) -> DataFrame:
         _sift(parts), _SIFTED), "sifted")
     asked = gathered(sifted.where("not covered"))
     contexts = left.select("doc_id", "text").join(asked, "doc_id").mapInArrow(_contexts(size, parts), _CONTEXT)
-    windows = contexts.repartitionById(parts, F.col("part")).mapInArrow(_compare(size, parts), HOMEWARD)
+    contexts = contexts.repartitionById(parts, F.col("part")).sortWithinPartitions("anchor")
+    windows = contexts.mapInArrow(_compare(size, parts), HOMEWARD)
     windows = stored(gathered(windows).withColumnRenamed("positions", "windows"), "windows")
     discard(left)
     covered = gathered(sifted.where("covered")).withColumnRenamed("positions", "covered")
