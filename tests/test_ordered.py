@@ -28,6 +28,26 @@ def test_rank_within_groups_matches_row_number(spark):
     assert sorted(got.select("id", "size", "rank").collect()) == sorted(want.select("id", "size", "rank").collect())
 
 
+def test_groups_too_large_for_one_task_are_ranked_in_pieces(spark):
+    df = spark.createDataFrame(_rows(), "id long, a string, b int, v double").repartition(5)
+    keys, order, buckets = ["a", "b"], ["id"], [F.floor(F.col("id") / 7)]
+    whole, pieces = (rank_within_groups(df, keys, order, buckets, hot_rows=n) for n in (1000, 20))
+    assert sorted(whole.select("id", "group_size", "group_rank").collect()) == sorted(pieces.select("id", "group_size", "group_rank").collect())
+
+
+def test_rows_without_a_like_are_not_shuffled(spark, tmp_path):
+    # made up: long texts of which few repeat
+    df = spark.range(20_000).select("id", F.sha2(F.greatest("id", F.lit(50)).cast("string"), 512).alias("text"))
+    ranked = rank_within_groups(df, ["text"], ["id"], [F.floor(F.col("id") / 1000)])
+    ranked.write.parquet(str(tmp_path / "ranked"))
+    rows = spark.read.parquet(str(tmp_path / "ranked"))
+    assert rows.where("group_size = 1 and group_rank = 1").count() == 20_000 - 51
+    assert [tuple(r) for r in rows.where("group_size > 1").select("id", "group_size", "group_rank").orderBy("id").collect()] == [
+        (i, 51, i + 1) for i in range(51)]
+    order = rows.where("group_size = 1").groupBy(F.input_file_name()).agg(F.max("id") - F.min("id") + 1 - F.count("*"))
+    assert all(gaps == 0 for _, gaps in order.collect())  # neighbours have stayed together
+
+
 def test_global_rank_and_running_sum(spark):
     df = spark.createDataFrame(_rows(), "id long, a string, b int, v double").repartition(7)
     got = global_rank(df, [F.col("v").desc(), F.col("id").asc()], value_col="v", rank_col="r",
