@@ -3,9 +3,10 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.edge_rows import EDGE_ROWS
-from tillroll.operators.ledger import LEDGER_COLUMNS, enrich
+from tillroll.operators.ledger import LEDGER_COLUMNS, enrich, tag_segments
 from tillroll.sources.tables import INVOICE_LINES_SCHEMA, SOURCE_COLUMNS
 
 
@@ -105,8 +106,6 @@ def test_price_bands(rows):
 def test_filter_ledger_bounds_and_lists(spark):
     import datetime as dt
 
-    from pyspark.sql import functions as F
-
     from tillroll.operators.views import filter_ledger
 
     raw = spark.createDataFrame(EDGE_ROWS, INVOICE_LINES_SCHEMA)
@@ -126,3 +125,18 @@ def test_field_comments_kept(spark):
     raw = spark.createDataFrame(EDGE_ROWS, INVOICE_LINES_SCHEMA)
     out = with_field_comments(enrich(raw))
     assert out.schema["gross"].metadata["comment"] == FIELD_DEFINITIONS["gross"]
+
+
+def test_lines_stay_in_place_when_tagged_with_segments(spark, capsys):
+    lines = spark.range(1000).select(F.col("id").alias("line_no"), (F.col("id") % 7).cast("string").alias("customer_key"))
+    customers = spark.createDataFrame([("1", "Loyal"), ("2", "At Risk")], "customer_key string, segment string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tagged = tag_segments(lines, customers)
+        tagged.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert {r["customer_segment"]: r["count"] for r in tagged.groupBy("customer_segment").count().collect()} == {
+            "Loyal": 143, "At Risk": 143, "Guest / Unidentified": 714}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
