@@ -48,6 +48,13 @@ def test_rows_without_a_like_are_not_shuffled(spark, tmp_path):
     assert all(gaps == 0 for _, gaps in order.collect())  # neighbours have stayed together
 
 
+def test_hashes_are_no_longer_kept_when_rows_are_ranked(spark, capsys):
+    df = spark.createDataFrame(_rows(), "id long, a string, b int, v double")
+    rank_within_groups(df, ["a", "b"], ["id"], [F.floor(F.col("id") / 7)]).where("group_size = 1 and group_rank = 1").explain()
+    plan = capsys.readouterr().out
+    assert "tillroll-round-" in plan and "bit_or" not in plan  # the bits come from a stored table
+
+
 def test_global_rank_and_running_sum(spark):
     df = spark.createDataFrame(_rows(), "id long, a string, b int, v double").repartition(7)
     got = global_rank(df, [F.col("v").desc(), F.col("id").asc()], value_col="v", rank_col="r",
