@@ -7,12 +7,15 @@ counts distinct non-null invoices over analysis-ready lines.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_index
 from tillroll.functions.money import MONEY, exact_ratio, rounded, zero
 from tillroll.operators.ordered import global_rank
+from tillroll.session import written
 
 AT_RISK = "At Risk"
 
@@ -154,10 +157,23 @@ def _band(value: Column, bands: list[tuple[float, str]], top: str, closed_right:
     return expr.otherwise(top)
 
 
+def product_number(lines: DataFrame) -> Column:
+    """A number for each product name of ``lines``, for sets that would be large with names; no two names share one.
+
+    Short hashes are tried first, and another one whenever two names clash.
+    """
+    names = written(lines.select("description_clean").distinct())
+    for salt in count():
+        number = (F.hash if salt < 4 else F.xxhash64)(F.lit(salt), F.col("description_clean"))
+        if names.select(F.count("description_clean") == F.count_distinct(F.when(F.col("description_clean").isNotNull(), number))).first()[0]:
+            return F.when(F.col("description_clean").isNotNull(), number)
+
+
 def basket_value_bands(ledger: DataFrame) -> DataFrame:
+    """Baskets by value.  Tasks put the products of a basket together before the shuffle, as its lines are mostly neighbours."""
     baskets = ledger.groupBy("invoice_no", "customer_key").agg(
         _ready_units().alias("units"), _sum_money("gross").alias("value"),
-        F.count_distinct(F.when(F.col("ready"), F.col("description_clean"))).alias("products"))
+        F.size(F.collect_set(F.when(F.col("ready"), product_number(ledger)))).alias("products"))
     baskets = baskets.where(F.col("value") > 0).withColumn(
         "band", _band(F.col("value"), BASKET_BANDS, BASKET_BAND_TOP, closed_right=False))
     agg = baskets.groupBy("band").agg(
