@@ -115,9 +115,32 @@ def _top(df: DataFrame, value: str, n: int, key: str = "description_clean") -> D
     return df.orderBy(F.col(value).desc(), F.col(key).asc()).limit(n)
 
 
+MIN_ORDERS, MIN_CUSTOMERS = 10, 5
+
+
+def contending_lines(lines: DataFrame, n: int) -> DataFrame:
+    """Lines of the products that can be among the ``n`` with the most revenue, given enough orders and customers.
+
+    Counting distinct invoices and customers shuffles every line, so it has to be left to few products.  Each
+    invoice and customer sets one of 64 bits of its product: a product has at least as many as it has bits.  Products
+    that earn less than ``n`` others which surely qualify are out; all others stay, whatever their bits say.
+    """
+    def bits(key: str) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(key), F.lit(64)).cast("int"))
+        return F.bit_count(F.bit_or(F.when(F.col("ready") & F.col(key).isNotNull(), bit)))
+
+    sums = lines.groupBy("description_clean").agg(
+        _sum_money("gross").alias("g"), _ready_units().alias("units"), bits("invoice_no").alias("orders"), bits("customer_key").alias("customers"))
+    sums = written(sums)
+    sure = sums.where((F.col("units") > 0) & (F.col("orders") >= MIN_ORDERS) & (F.col("customers") >= MIN_CUSTOMERS))
+    least = sure.orderBy(F.desc("g")).limit(n).agg(F.when(F.count(F.lit(1)) == n, F.min("g"))).first()[0]
+    names = sums if least is None else sums.where(F.col("g") >= F.lit(least))
+    return lines.join(written(names.select("description_clean")), "description_clean", "left_semi")
+
+
 def top_products(ledger: DataFrame, n: int = 25) -> DataFrame:
-    p = _merchandise_products(ledger).where(
-        (F.col("units_sold") > 0) & (F.col("orders") >= 10) & (F.col("customers") >= 5))
+    p = _merchandise_products(contending_lines(ledger.where("is_merchandise"), n)).where(
+        (F.col("units_sold") > 0) & (F.col("orders") >= MIN_ORDERS) & (F.col("customers") >= MIN_CUSTOMERS))
     return _top(p, "g", n).select(
         "description_clean", "units_sold", F.col("orders").cast("bigint"), F.col("customers").cast("bigint"),
         rounded(F.col("g")).alias("revenue"))
