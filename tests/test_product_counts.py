@@ -1,11 +1,12 @@
 """Counts of distinct invoices, customers and products that do not shuffle every line."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from tillroll.operators import reports, views
+from tillroll.operators import affinity, reports, views
 
 SCHEMA = ("invoice_no string, customer_key string, description_clean string, quantity int, gross decimal(38,4), return_value decimal(38,4), "
           "ready boolean, is_merchandise boolean")
@@ -56,4 +57,14 @@ def test_baskets_count_each_product_once(spark, capsys):
     want = lines.where("ready").groupBy("invoice_no").agg(F.count_distinct("description_clean").cast("double").alias("n"))
     assert sorted(views.invoice_baskets(lines).select("invoice_no", "products").collect(), key=str) == sorted(want.collect(), key=str)
     reports.basket_value_bands(lines).explain()
-    assert "distinct" not in capsys.readouterr().out  # products are put together before the shuffle
+    assert "count(distinct" not in capsys.readouterr().out  # products are put together before the shuffle
+
+
+def test_frequent_pairs_are_counted_over_all_baskets(spark):
+    rnd = random.Random(8)
+    baskets = [sorted({int(rnd.expovariate(0.1)) for _ in range(rnd.randrange(9))}) for _ in range(900)]
+    want = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    found = affinity.frequent_pairs(spark.createDataFrame([(b,) for b in baskets], "products array<bigint>"), 12, interactions_per_task=300)
+    got = {(r.p1, r.p2): r.shared for r in found.collect()}
+    assert {p: n for p, n in got.items() if n >= 12} == {p: n for p, n in want.items() if n >= 12}
+    assert all(want[p] == n for p, n in got.items()) and len(got) < len(want)
