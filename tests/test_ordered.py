@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordered import first_n_per_group, global_rank, rank_within_groups
+from tillroll.operators.ordered import first_n_per_group, global_rank, likely_matches, rank_within_groups
 
 
 def _rows(n=400, seed=7):
@@ -73,3 +73,9 @@ def test_first_n_per_group(spark):
     w = Window.partitionBy("a").orderBy("id")
     want = df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 37).drop("_r")
     assert sorted(got.select("id").collect()) == sorted(want.select("id").collect())
+
+
+def test_likely_matches_keep_every_partner_and_little_else(spark):
+    rows, others = spark.range(100_000).selectExpr("id", "cast(id as string) as text"), spark.range(0, 200_000, 1000).selectExpr("id", "cast(id as string) as text")
+    kept = {r.id for r in likely_matches(rows, others, ["id", "text"]).collect()}
+    assert set(range(0, 100_000, 1000)) <= kept and len(kept) < 200
