@@ -14,3 +14,10 @@ def test_changed_data_is_noticed(spark, small_dir, tmp_path):
         f"{tmp_path}/new.parquet")
     shutil.copyfile(f"{tmp_path}/new.parquet", f"{tmp_path}/feature_scaling.parquet")
     assert context(spark, str(tmp_path)) is not before
+
+
+def test_stored_ledger_holds_nothing_that_a_row_tells(spark, small_dir):
+    lines = context(spark, small_dir)
+    folder = lines.enriched().inputFiles()[0].rsplit("/", 1)[0]
+    assert set(spark.read.parquet(folder).columns) - set(lines.table("invoice_lines").columns) == {
+        "group_size", "is_duplicate", "duplicate_rank", "is_canonical", "is_merchandise", "invoice_ts"}

@@ -235,7 +235,8 @@ def filter_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
-    return views.ledger_preview(ctx.tagged(ctx.enriched().orderBy("line_no").limit(views.PREVIEW_ROWS)))
+    first = ctx.marked().orderBy("line_no").limit(views.PREVIEW_ROWS)
+    return views.ledger_preview(ctx.tagged(ledger_ops.described(first)))
 
 
 approx_market_customers = _on_ledger(approx.approx_market_customers)
