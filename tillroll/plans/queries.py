@@ -22,6 +22,7 @@ from tillroll.plans.streams import (
     feed_ingest, ingest_invoice_feed, merge_feed_into_customers, segment_migration, stream_batch_quality,
     stream_hourly_revenue, stream_market_running_totals, stream_new_customers,
 )
+from tillroll.session import written
 
 TEXT_KEY_COLUMNS = ["line_no", "description_clean", "country_clean", "customer_key", "is_merchandise"]
 DUPLICATE_COLUMNS = ["line_no", "group_size", "is_duplicate", "duplicate_rank", "is_canonical"]
@@ -235,7 +236,7 @@ def filter_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
-    first = ctx.marked().orderBy("line_no").limit(views.PREVIEW_ROWS)
+    first = written(ctx.marked().orderBy("line_no").limit(views.PREVIEW_ROWS))  # on its own, as a longer plan would sort all lines
     return views.ledger_preview(ctx.tagged(ledger_ops.described(first)))
 
 
